@@ -13,23 +13,12 @@ from pyspark.sql import functions as F
 from marquee.functions.scoring import DEFAULT_PRIOR_WEIGHT, weighted_rating_from_totals
 from marquee.operators.batches import stored_movies
 from marquee.operators.ordinals import sorted_row_numbers
+from marquee.plans.sql_common import STORED_MOVIES_CTE
 from marquee.schemas import MOVIE_COLUMNS
 from marquee.sources import tables
 
 TOP_K = 50
 
-# Stored movie table, one row per movieId (greatest count, then smallest title).
-STORED_MOVIES_CTE = """
-s AS (
-  SELECT movieId, title, genre, vote_average, vote_count, vote_sum, weighted_rating
-  FROM (SELECT *, row_number() OVER (
-          PARTITION BY movieId
-          ORDER BY vote_count DESC NULLS LAST, title ASC NULLS LAST,
-                   genre ASC NULLS LAST, vote_average ASC NULLS LAST,
-                   vote_sum ASC NULLS LAST, weighted_rating ASC NULLS LAST) AS pick
-        FROM movie_state WHERE movieId IS NOT NULL)
-  WHERE pick = 1)"""
-
 # Prior over the stored table: mean of per-movie means of movies with votes.
 STORED_PRIOR_CTE = """
 prior AS (

@@ -62,6 +62,8 @@ def _normalise_value(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if isinstance(v, dt.date):
+        return dt.datetime(v.year, v.month, v.day)
     if hasattr(v, "item") and not isinstance(v, (list, tuple, str)):
         v = v.item()
     if isinstance(v, float) and math.isnan(v):
