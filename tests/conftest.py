@@ -64,12 +64,12 @@ def _normalise_value(v):
         return v
     if isinstance(v, dt.date):
         return dt.datetime(v.year, v.month, v.day)
+    if hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0:
+        return tuple(v.tolist())
     if hasattr(v, "item") and not isinstance(v, (list, tuple, str)):
         v = v.item()
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
-    if hasattr(v, "tolist"):
-        return tuple(v.tolist())
     if isinstance(v, list):
         return tuple(v)
     return v
