@@ -54,6 +54,43 @@ def sorted_row_numbers(df: DataFrame, order: list[Column], name: str = "rank"
             .drop("_part", "_pos", "_first", "_offset"))
 
 
+def sorted_prefix_sums(df: DataFrame, order: list[Column], weight: str, name: str
+                       ) -> DataFrame:
+    """Add ``name`` = running sum of ``weight`` following ``order``, inclusive.
+
+    Same scheme as ``sorted_row_numbers``: sums run within each range
+    partition and are shifted by a broadcast of per-partition totals.
+    """
+    checkpoint_root(df.sparkSession)
+    tagged = (df.orderBy(*order)
+              .withColumn("_part", F.spark_partition_id())
+              .withColumn("_pos", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    within = (Window.partitionBy("_part").orderBy("_pos")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    local = tagged.withColumn("_local", F.sum(weight).over(within))
+    totals = tagged.groupBy("_part").agg(F.sum(weight).alias("_total"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_offset",
+                                F.coalesce(F.sum("_total").over(before), F.lit(0)))
+    return (local.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
+            .withColumn(name, F.col("_offset") + F.col("_local"))
+            .drop("_part", "_pos", "_local", "_offset"))
+
+
+def rank_descending(df: DataFrame, value: str, name: str) -> DataFrame:
+    """Add ``name`` = 1 + number of rows with a strictly greater ``value``.
+
+    Ties share a rank and a null value gets a null rank. Ranks are computed
+    over the distinct values with their counts, then joined back by value.
+    """
+    counts = (df.where(F.col(value).isNotNull()).groupBy(value)
+              .agg(F.count(F.lit(1)).alias("_n")))
+    ranked = sorted_prefix_sums(counts, [F.col(value).desc()], "_n", "_upto")
+    ranks = ranked.select(value, (F.col("_upto") - F.col("_n") + 1).alias(name))
+    return df.join(ranks, value, "left")
+
+
 def run_numbers(df: DataFrame, order_key: str, group_key: str, name: str = "run",
                 buckets: int | None = None) -> DataFrame:
     """Number maximal runs of equal ``group_key`` in ``order_key`` order.
