@@ -71,14 +71,15 @@ def replace_catalogued(movies: DataFrame, catalogued_rows: DataFrame) -> DataFra
 
 
 def additive_step(movies: DataFrame, batch_ratings: DataFrame, catalogue: DataFrame,
-                  m: float = DEFAULT_PRIOR_WEIGHT) -> DataFrame:
+                  m: float = DEFAULT_PRIOR_WEIGHT, unique: bool = False) -> DataFrame:
     """The movie table after one additive batch.
 
-    ``movies`` is the current table (deduplicated here to one row per
-    movieId), ``batch_ratings`` the batch's valid ratings, ``catalogue``
-    the batch's catalogue (movieId, title, genre).
+    ``movies`` is the current table, reduced here to one row per movieId
+    unless ``unique`` says it already is (as every table a step writes);
+    ``batch_ratings`` the batch's valid ratings; ``catalogue`` the batch's
+    catalogue (movieId, title, genre).
     """
-    s = stored_movies(movies).select(*MOVIE_COLUMNS)
+    s = (movies if unique else stored_movies(movies)).select(*MOVIE_COLUMNS)
     scored = score_totals(accumulate(s, movie_totals(batch_ratings)), m)
     catalogued = (catalogue.select("movieId", "title", "genre")
                   .join(scored, "movieId", "left")
@@ -123,7 +124,8 @@ def recompute_scores(catalogue: DataFrame, ratings: DataFrame,
             .join(scored, "movieId", "left").select(*MOVIE_COLUMNS))
 
 
-def recompute_catalogue(movies: DataFrame, catalogue: DataFrame) -> DataFrame:
+def recompute_catalogue(movies: DataFrame, catalogue: DataFrame, unique: bool = False
+                        ) -> DataFrame:
     """Movie ids with the title and genre of their latest listing."""
-    current = stored_movies(movies).select("movieId", "title", "genre")
+    current = (movies if unique else stored_movies(movies)).select("movieId", "title", "genre")
     return upsert(current, catalogue.select("movieId", "title", "genre"), ["movieId"])

@@ -67,6 +67,9 @@ def load_batches(store: TableStore, staged: DataFrame, catalogue_rows: DataFrame
     ratings_all = valid_batch_ratings(staged)
     catalogue_all = batch_catalogue(catalogue_rows)
     done = store.last_batch()
+    # Tables a step wrote hold one row per movie; an adopted or restored
+    # table may not, so the first step reduces it.
+    unique = store.latest().note not in ("adopt", "restore", "create")
     for b in batch_numbers(staged, catalogue_rows):
         if b <= done:
             continue
@@ -79,13 +82,14 @@ def load_batches(store: TableStore, staged: DataFrame, catalogue_rows: DataFrame
         movies, ratings = store.read(MOVIES), store.read(RATINGS)
         new_ratings = upsert_ratings(ratings, r_b)
         if mode == "additive":
-            new_movies = steps.additive_step(movies, r_b, k_b, m)
+            new_movies = steps.additive_step(movies, r_b, k_b, m, unique)
         elif mode == "batch":
             new_movies = steps.batch_mode_step(movies, r_b, k_b, m, use_udf)
         else:
             new_movies = steps.recompute_scores(
-                steps.recompute_catalogue(movies, k_b), new_ratings, m)
+                steps.recompute_catalogue(movies, k_b, unique), new_ratings, m)
         store.commit(new_movies, new_ratings, batch=b)
+        unique = True
         if cached:
             r_b.unpersist()
             k_b.unpersist()

@@ -51,11 +51,17 @@ class Commit:
 
 
 class TableStore:
-    """The movie and ratings tables of one deployment, under ``root``."""
+    """The movie and ratings tables of one deployment, under ``root``.
+
+    One loader writes a store at a time; it reads the commit records once
+    and then remembers the commits it makes itself.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._latest: Commit | None = None
+        self._loaded = False
 
     @property
     def commits_path(self) -> str:
@@ -71,11 +77,13 @@ class TableStore:
 
     def latest(self) -> Commit | None:
         """The latest commit record, or None for a store never written."""
-        commits = self._commits()
-        if commits is None:
-            return None
-        row = commits.orderBy(F.col("step").desc()).limit(1).collect()
-        return Commit(**row[0].asDict()) if row else None
+        if not self._loaded:
+            commits = self._commits()
+            row = (None if commits is None else
+                   commits.orderBy(F.col("step").desc()).limit(1).collect())
+            self._latest = Commit(**row[0].asDict()) if row else None
+            self._loaded = True
+        return self._latest
 
     def last_batch(self) -> int:
         """The batch the current tables include; 0 if none or after a restore."""
@@ -124,6 +132,7 @@ class TableStore:
         record = Commit(step, batch, locations[MOVIES], locations[RATINGS], note)
         (self.spark.createDataFrame([tuple(record.__dict__.values())], COMMIT_SCHEMA)
          .coalesce(1).write.mode("append").parquet(self.commits_path))
+        self._latest, self._loaded = record, True
         return record
 
     def create_if_absent(self, mode: str = "additive") -> None:
