@@ -51,28 +51,30 @@ def quarantine_invalid(staged: DataFrame, out_dir: str) -> None:
 def load_batches(store: TableStore, staged: DataFrame, catalogue_rows: DataFrame,
                  mode: str = "additive", m: float = DEFAULT_PRIOR_WEIGHT,
                  cached: bool = False, use_udf: bool = False,
-                 quarantine_dir: str | None = None) -> DataFrame:
+                 quarantine_dir: str | None = None, batches: list[int] | None = None
+                 ) -> DataFrame:
     """Apply every staged batch not yet committed, in order; return the movie table.
 
-    ``cached`` holds the batch's ratings and catalogue in memory while
-    both tables are written and releases them after the commit; it
-    changes the time taken, never a result.
+    ``batches`` limits the load to the given batch numbers (default: every
+    batch present). ``cached`` holds the batch's ratings and catalogue in
+    memory while both tables are written and releases them after the
+    commit; it changes the time taken, never a result.
     """
     if mode not in MODES:
         raise ValueError(f"unknown mode {mode!r}")
     store.create_if_absent(mode)
-    if quarantine_dir is not None:
-        quarantine_invalid(staged, quarantine_dir)
     spark = store.spark
+    done = store.last_batch()
+    todo = [b for b in (batches if batches is not None
+                        else batch_numbers(staged, catalogue_rows)) if b > done]
+    if quarantine_dir is not None and todo:
+        quarantine_invalid(staged.where(F.col("batch").isin(todo)), quarantine_dir)
     ratings_all = valid_batch_ratings(staged)
     catalogue_all = batch_catalogue(catalogue_rows)
-    done = store.last_batch()
     # Tables a step wrote hold one row per movie; an adopted or restored
     # table may not, so the first step reduces it.
     unique = store.latest().note not in ("adopt", "restore", "create")
-    for b in batch_numbers(staged, catalogue_rows):
-        if b <= done:
-            continue
+    for b in sorted(todo):
         spark.sparkContext.setJobDescription(f"load batch {b} ({mode})")
         r_b = one_batch(ratings_all, b).select("userId", "movieId", "rating")
         k_b = one_batch(catalogue_all, b).select("movieId", "title", "genre")

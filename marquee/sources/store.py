@@ -165,3 +165,63 @@ class TableStore:
                 ) -> Commit:
         """Replace tables with exact copies of saved ones, whatever they held."""
         return self.commit(movies, ratings, batch=0, note="restore")
+
+
+EPOCH_SCHEMA = T.StructType([
+    T.StructField("epoch", T.LongType(), False),
+    T.StructField("path", T.StringType(), False),
+    T.StructField("mark", T.LongType(), True),
+])
+
+
+class EpochLog:
+    """A result table written once per streaming epoch, with commit records.
+
+    Each epoch's rows go to a new folder; a commit row (epoch, folder and an
+    optional numeric mark such as the latest event time) is appended after
+    the write. A re-run epoch that is already committed is skipped. With
+    ``append`` the table is the union of all committed folders; otherwise
+    it is the latest one.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, append: bool = False):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.append = append
+        self._commits: list[tuple[int, str, int | None]] | None = None
+
+    def _load(self) -> list[tuple[int, str, int | None]]:
+        if self._commits is None:
+            try:
+                rows = (self.spark.read.schema(EPOCH_SCHEMA).parquet(f"{self.root}/_commits")
+                        .orderBy("epoch").collect())
+                self._commits = [(r.epoch, r.path, r.mark) for r in rows]
+            except Exception as exc:
+                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                    raise
+                self._commits = []
+        return self._commits
+
+    def committed(self, epoch: int) -> bool:
+        commits = self._load()
+        return bool(commits) and epoch <= commits[-1][0]
+
+    def mark(self) -> int | None:
+        commits = self._load()
+        return commits[-1][2] if commits else None
+
+    def read(self, schema: T.StructType | str) -> DataFrame:
+        commits = self._load()
+        paths = [p for _, p, _ in commits] if self.append else [p for _, p, _ in commits[-1:]]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def commit(self, df: DataFrame, epoch: int, mark: int | None = None) -> None:
+        if self.committed(epoch):
+            return
+        path = f"{self.root}/{epoch:09d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(path)
+        (self.spark.createDataFrame([(int(epoch), path, mark)], EPOCH_SCHEMA)
+         .coalesce(1).write.mode("append").parquet(f"{self.root}/_commits"))
+        self._load().append((int(epoch), path, mark))
