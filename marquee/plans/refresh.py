@@ -13,6 +13,8 @@ totals), ``batch`` (scores each batch alone, without vote_sum) and
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,10 +69,13 @@ def load_batches(store: TableStore, staged: DataFrame, catalogue_rows: DataFrame
     done = store.last_batch()
     todo = [b for b in (batches if batches is not None
                         else batch_numbers(staged, catalogue_rows)) if b > done]
-    if quarantine_dir is not None and todo:
-        quarantine_invalid(staged.where(F.col("batch").isin(todo)), quarantine_dir)
-    ratings_all = valid_batch_ratings(staged)
-    catalogue_all = batch_catalogue(catalogue_rows)
+    if not todo:
+        return store.read(MOVIES)
+    pending = F.col("batch").isin(todo)
+    if quarantine_dir is not None:
+        quarantine_invalid(staged.where(pending), quarantine_dir)
+    ratings_all, catalogue_all = prepare_batches(
+        store, staged.where(pending), catalogue_rows.where(pending))
     # Tables a step wrote hold one row per movie; an adopted or restored
     # table may not, so the first step reduces it.
     unique = store.latest().note not in ("adopt", "restore", "create")
@@ -99,6 +104,28 @@ def load_batches(store: TableStore, staged: DataFrame, catalogue_rows: DataFrame
     return store.read(MOVIES)
 
 
+PREPARED_RATINGS = "batch INT, userId BIGINT, movieId BIGINT, rating DOUBLE, ts TIMESTAMP, seq BIGINT"
+PREPARED_CATALOGUE = "batch INT, movieId BIGINT, title STRING, genre STRING, row_id BIGINT"
+
+
+def prepare_batches(store: TableStore, staged: DataFrame, catalogue_rows: DataFrame
+                    ) -> tuple[DataFrame, DataFrame]:
+    """Deduplicate every pending batch once and write it partitioned by batch.
+
+    Both tables of every step read their batch's partition by pruning, so
+    the deduplicating shuffle runs once per load instead of once per table
+    and batch, and each step's lineage starts at these files.
+    """
+    root = f"{store.root}/prepared/{uuid.uuid4().hex[:12]}"
+    (valid_batch_ratings(staged).write.mode("errorifexists")
+     .partitionBy("batch").parquet(f"{root}/ratings"))
+    (batch_catalogue(catalogue_rows).write.mode("errorifexists")
+     .partitionBy("batch").parquet(f"{root}/catalogue"))
+    spark = store.spark
+    return (spark.read.schema(PREPARED_RATINGS).parquet(f"{root}/ratings"),
+            spark.read.schema(PREPARED_CATALOGUE).parquet(f"{root}/catalogue"))
+
+
 def start_store(spark: SparkSession, tables_dir: str, purpose: str,
                 with_movies: bool = True) -> TableStore:
     """A new store whose current tables are the stored tables of the folder.

@@ -5,7 +5,6 @@ import math
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.plans import refresh
@@ -166,22 +165,34 @@ def test_additive_matches_brute_force(spark, request, which):
             assert (a is None and e is None) or math.isclose(a, e, abs_tol=1e-6), (mid, col)
 
 
+class _FailingStore(TableStore):
+    """A store whose write of one batch fails, as if its executors were lost."""
+
+    def __init__(self, spark, root, fail_at):
+        super().__init__(spark, root)
+        self.fail_at = fail_at
+
+    def commit(self, movies=None, ratings=None, batch=None, note=None):
+        if batch == self.fail_at:
+            raise RuntimeError("write failed")
+        return super().commit(movies, ratings, batch, note)
+
+
 def test_failed_batch_leaves_tables_and_restart_resumes(spark, small_dir, tmp_path):
     staged = tables.staged_ratings(spark, small_dir)
     catalogue = tables.catalogue_rows(spark, small_dir)
     full = refresh.refresh_additive(spark, small_dir)
 
-    store = TableStore(spark, str(tmp_path / "store"))
+    root = str(tmp_path / "store")
+    store = _FailingStore(spark, root, fail_at=4)
     store.commit(tables.table_path(small_dir, "movie_state"),
-                 tables.table_path(small_dir, "rating_state"), batch=0)
-    broken = staged.withColumn(
-        "rating", F.when(F.col("batch") == 4, F.raise_error(F.lit("disk lost")))
-        .otherwise(F.col("rating")))
-    with pytest.raises(Exception):
-        refresh.load_batches(store, broken, catalogue)
-    assert store.last_batch() == 3
-    assert store.read("movies").count() > 0
-    resumed = refresh.load_batches(store, staged, catalogue)
+                 tables.table_path(small_dir, "rating_state"), batch=0, note="adopt")
+    with pytest.raises(RuntimeError):
+        refresh.load_batches(store, staged, catalogue)
+    reopened = TableStore(spark, root)
+    assert reopened.last_batch() == 3
+    assert reopened.read("movies").count() > 0
+    resumed = refresh.load_batches(reopened, staged, catalogue)
     assert resumed.exceptAll(full).count() == 0 and full.exceptAll(resumed).count() == 0
 
 
