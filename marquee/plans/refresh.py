@@ -26,7 +26,8 @@ from marquee.operators.batches import (batch_catalogue, one_batch, stored_movies
 from marquee.operators.ordinals import rank_descending
 from marquee.operators.quality import invalid_reason
 from marquee.operators.upserts import upsert_ratings
-from marquee.plans.ingest import clean_movie_lines, clean_rating_lines
+from marquee.plans.ingest import (PARSED_MOVIE_LINES_CTE, PARSED_RATING_LINES_CTE,
+                                  clean_movie_lines, clean_rating_lines)
 from marquee.plans.quality import latest_batch_catalogue
 from marquee.plans.sql_common import BATCH_CATALOGUE_CTE, VALID_BATCH_RATINGS_CTE
 from marquee.plans.stored import TOP_K, top_by_score
@@ -303,3 +304,163 @@ def run_refresh(spark: SparkSession, tables_dir: str,
     return load_batches(store, staged, catalogue, "additive", m,
                         quarantine_dir=f"{store.root}/quarantine")
 
+
+
+# Reference SQL of the refresh jobs. The load is sequential, so the SQL
+# unrolls it: one group of common table expressions per batch, for the six
+# load batches of the tables the tests use.
+LOAD_BATCHES = range(1, 7)
+
+_ADDITIVE_START = """
+s0 AS MATERIALIZED (
+  SELECT movieId, title, genre, vote_average, vote_count, vote_sum, weighted_rating
+  FROM (SELECT *, row_number() OVER (
+          PARTITION BY movieId
+          ORDER BY vote_count DESC NULLS LAST, title ASC NULLS LAST, genre ASC NULLS LAST,
+                   vote_average ASC NULLS LAST, vote_sum ASC NULLS LAST,
+                   weighted_rating ASC NULLS LAST) AS pick
+        FROM movie_state WHERE movieId IS NOT NULL)
+  WHERE pick = 1)"""
+
+_ADDITIVE_STEP = """
+t{b} AS MATERIALIZED (
+  SELECT movieId, sum(rating) AS n_sum, count(*) AS n_count FROM r WHERE batch = {b}
+  GROUP BY movieId),
+a{b} AS MATERIALIZED (
+  SELECT coalesce(s.movieId, t.movieId) AS movieId,
+         coalesce(s.vote_sum, 0) + coalesce(t.n_sum, 0) AS vote_sum,
+         CAST(coalesce(s.vote_count, 0) + coalesce(t.n_count, 0) AS BIGINT) AS vote_count,
+         CASE WHEN coalesce(s.vote_count, 0) + coalesce(t.n_count, 0) > 0
+              THEN (coalesce(s.vote_sum, 0) + coalesce(t.n_sum, 0))
+                   / (coalesce(s.vote_count, 0) + coalesce(t.n_count, 0)) END AS vote_average
+  FROM s{p} s FULL OUTER JOIN t{b} t ON s.movieId = t.movieId),
+c{b} AS MATERIALIZED (
+  SELECT avg(vote_average) AS c, count(vote_average) AS movies FROM a{b}),
+s{b} AS MATERIALIZED (
+  SELECT * FROM s{p} WHERE movieId NOT IN (SELECT movieId FROM k WHERE batch = {b})
+  UNION ALL
+  SELECT k.movieId, k.title, k.genre, a.vote_average, a.vote_count, a.vote_sum,
+         CASE WHEN a.vote_average IS NOT NULL
+              THEN (a.vote_sum + 1000 * c.c) / (a.vote_count + 1000) END
+  FROM k LEFT JOIN a{b} a ON k.movieId = a.movieId CROSS JOIN c{b} c
+  WHERE k.batch = {b})"""
+
+
+def additive_load_sql(inputs: str = f"{VALID_BATCH_RATINGS_CTE},{BATCH_CATALOGUE_CTE}") -> str:
+    """CTEs r, k, s0 .. s6 of the additive load (s6 is the final movie table)."""
+    steps_sql = ",".join(_ADDITIVE_STEP.format(b=b, p=b - 1) for b in LOAD_BATCHES)
+    return f"WITH {inputs},{_ADDITIVE_START},{steps_sql}"
+
+
+_LAST = max(LOAD_BATCHES)
+MOVIE_COLUMNS_SQL = ("movieId, title, genre, vote_average, vote_count, vote_sum, "
+                     "weighted_rating")
+
+REFRESH_ADDITIVE_SQL = f"{additive_load_sql()}\nSELECT {MOVIE_COLUMNS_SQL} FROM s{_LAST}"
+
+REFRESH_AND_RANK_SQL = f"""{additive_load_sql()}
+SELECT CAST(row_number() OVER (ORDER BY weighted_rating DESC NULLS LAST, movieId) AS INTEGER)
+         AS rank, {MOVIE_COLUMNS_SQL}
+FROM s{_LAST} QUALIFY rank <= {TOP_K}
+"""
+
+MOVIE_REPORT_SQL = f"""{additive_load_sql()}
+SELECT movieId, title, vote_count, vote_average, weighted_rating,
+       CASE WHEN weighted_rating IS NOT NULL
+            THEN rank() OVER (ORDER BY weighted_rating DESC NULLS LAST) END AS score_rank,
+       CASE WHEN vote_count IS NOT NULL
+            THEN rank() OVER (ORDER BY vote_count DESC NULLS LAST) END AS popularity_rank
+FROM s{_LAST}
+"""
+
+PRIOR_HISTORY_SQL = additive_load_sql() + "\n" + "\nUNION ALL\n".join(
+    f"SELECT {b} AS batch, c{b}.c AS prior, c{b}.movies AS movies, "
+    f"(SELECT count(*) FROM k WHERE batch = {b}) AS catalogued FROM c{b}"
+    for b in LOAD_BATCHES)
+
+# The whole load from raw text: the accepted lines act as the staged batches.
+_RAW_INPUTS = f"""{PARSED_RATING_LINES_CTE},{PARSED_MOVIE_LINES_CTE},
+staged AS (SELECT line_id AS seq, batch, userId, movieId, rating, ts FROM p
+           WHERE status = 'ok'),
+r AS (
+  SELECT batch, userId, movieId, rating FROM (
+    SELECT *, row_number() OVER (PARTITION BY batch, userId, movieId ORDER BY seq DESC) AS pick
+    FROM staged)
+  WHERE pick = 1),
+k AS (
+  SELECT batch, movieId, title, genre FROM (
+    SELECT batch, movieId, title, genres_text AS genre,
+           row_number() OVER (PARTITION BY batch, movieId ORDER BY line_id DESC) AS pick
+    FROM q WHERE status = 'ok')
+  WHERE pick = 1)"""
+
+RUN_REFRESH_SQL = f"{additive_load_sql(_RAW_INPUTS)}\nSELECT {MOVIE_COLUMNS_SQL} FROM s{_LAST}"
+
+_BATCH_MODE_STEP = """
+x{b} AS MATERIALIZED (
+  SELECT movieId, count(*) AS vote_count, avg(rating) AS vote_average FROM r
+  WHERE batch = {b} GROUP BY movieId),
+c{b} AS MATERIALIZED (SELECT avg(vote_average) AS c FROM x{b}),
+s{b} AS MATERIALIZED (
+  SELECT * FROM s{p} WHERE movieId NOT IN (SELECT movieId FROM k WHERE batch = {b})
+  UNION ALL
+  SELECT k.movieId, k.title, k.genre, x.vote_average, x.vote_count,
+         CAST(CAST((x.vote_count * x.vote_average + 1000 * c.c) / (x.vote_count + 1000)
+                   AS FLOAT) AS DOUBLE)
+  FROM k LEFT JOIN x{b} x ON k.movieId = x.movieId CROSS JOIN c{b} c
+  WHERE k.batch = {b})"""
+
+BATCH_MODE_LOAD_SQL = (
+    f"WITH {VALID_BATCH_RATINGS_CTE},{BATCH_CATALOGUE_CTE},\n"
+    "s0 AS (SELECT CAST(NULL AS BIGINT) AS movieId, CAST(NULL AS VARCHAR) AS title, "
+    "CAST(NULL AS VARCHAR) AS genre, CAST(NULL AS DOUBLE) AS vote_average, "
+    "CAST(NULL AS BIGINT) AS vote_count, CAST(NULL AS DOUBLE) AS weighted_rating "
+    "WHERE false),"
+    + ",".join(_BATCH_MODE_STEP.format(b=b, p=b - 1) for b in LOAD_BATCHES))
+
+REFRESH_BATCH_MODE_SQL = (f"{BATCH_MODE_LOAD_SQL}\nSELECT movieId, title, genre, vote_average, "
+                          f"vote_count, weighted_rating FROM s{_LAST}")
+
+RECOMPUTE_LOAD_SQL = f"""WITH {VALID_BATCH_RATINGS_CTE},{BATCH_CATALOGUE_CTE},{_ADDITIVE_START},
+src AS (SELECT userId, movieId, arg_max(rating, batch) AS rating FROM r
+        GROUP BY userId, movieId),
+ratings AS (
+  SELECT t.userId, t.movieId, coalesce(src.rating, t.rating) AS rating
+  FROM rating_state t LEFT JOIN src ON t.userId = src.userId AND t.movieId = src.movieId
+  UNION ALL
+  SELECT userId, movieId, rating FROM src
+  WHERE NOT EXISTS (SELECT 1 FROM rating_state t
+                    WHERE t.userId = src.userId AND t.movieId = src.movieId)),
+stats AS (SELECT movieId, count(*) AS vote_count, sum(rating) AS vote_sum,
+                 sum(rating) / count(*) AS vote_average
+          FROM ratings WHERE NOT isnan(rating) GROUP BY movieId),
+prior AS (SELECT avg(vote_average) AS c FROM stats),
+listed AS (
+  SELECT movieId, title, genre FROM (
+    SELECT movieId, title, genre,
+           row_number() OVER (PARTITION BY movieId ORDER BY batch DESC) AS pick
+    FROM (SELECT 0 AS batch, movieId, title, genre FROM s0
+          UNION ALL SELECT batch, movieId, title, genre FROM k))
+  WHERE pick = 1),
+s{_LAST} AS (
+  SELECT l.movieId, l.title, l.genre, st.vote_average, st.vote_count, st.vote_sum,
+         (st.vote_sum + 1000 * prior.c) / (st.vote_count + 1000) AS weighted_rating
+  FROM listed l LEFT JOIN stats st ON l.movieId = st.movieId CROSS JOIN prior)"""
+
+REFRESH_RECOMPUTE_SQL = f"{RECOMPUTE_LOAD_SQL}\nSELECT {MOVIE_COLUMNS_SQL} FROM s{_LAST}"
+
+COMPARE_REFRESH_MODES_SQL = f"""
+WITH additive AS ({REFRESH_ADDITIVE_SQL}),
+batch_mode AS ({REFRESH_BATCH_MODE_SQL}),
+recompute AS ({REFRESH_RECOMPUTE_SQL}),
+ids AS (SELECT movieId FROM additive UNION SELECT movieId FROM batch_mode
+        UNION SELECT movieId FROM recompute)
+SELECT ids.movieId, a.vote_count AS additive_count, a.weighted_rating AS additive_score,
+       b.vote_count AS batch_count, b.weighted_rating AS batch_score,
+       c.vote_count AS recompute_count, c.weighted_rating AS recompute_score
+FROM ids
+LEFT JOIN additive a ON a.movieId = ids.movieId
+LEFT JOIN batch_mode b ON b.movieId = ids.movieId
+LEFT JOIN recompute c ON c.movieId = ids.movieId
+WHERE ids.movieId IS NOT NULL
+"""
