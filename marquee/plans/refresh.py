@@ -34,7 +34,7 @@ from marquee.plans.stored import TOP_K, top_by_score
 from marquee.schemas import MOVIE_COLUMNS
 from marquee.session import fresh_work_dir
 from marquee.sources import tables
-from marquee.sources.store import MOVIES, RATINGS, TableStore
+from marquee.sources.store import MOVIES, RATINGS, TableStore, write_concurrently
 
 MODES = ("additive", "batch", "recompute")
 
@@ -45,10 +45,9 @@ def batch_numbers(staged: DataFrame, catalogue_rows: DataFrame) -> list[int]:
     return sorted(int(r[0]) for r in ids.collect() if r[0] is not None)
 
 
-def quarantine_invalid(staged: DataFrame, out_dir: str) -> None:
-    """Write staged rows failing a validity check, with their reason."""
-    (staged.withColumn("reason", invalid_reason()).where(F.col("reason").isNotNull())
-     .write.mode("errorifexists").parquet(out_dir))
+def invalid_staged_rows(staged: DataFrame) -> DataFrame:
+    """Staged rows failing a validity check, with their reason."""
+    return staged.withColumn("reason", invalid_reason()).where(F.col("reason").isNotNull())
 
 
 def load_batches(store: TableStore, staged: DataFrame, catalogue_rows: DataFrame,
@@ -73,10 +72,8 @@ def load_batches(store: TableStore, staged: DataFrame, catalogue_rows: DataFrame
     if not todo:
         return store.read(MOVIES)
     pending = F.col("batch").isin(todo)
-    if quarantine_dir is not None:
-        quarantine_invalid(staged.where(pending), quarantine_dir)
     ratings_all, catalogue_all = prepare_batches(
-        store, staged.where(pending), catalogue_rows.where(pending))
+        store, staged.where(pending), catalogue_rows.where(pending), quarantine_dir)
     # Tables a step wrote hold one row per movie; an adopted or restored
     # table may not, so the first step reduces it.
     unique = store.latest().note not in ("adopt", "restore", "create")
@@ -109,19 +106,21 @@ PREPARED_RATINGS = "batch INT, userId BIGINT, movieId BIGINT, rating DOUBLE, ts
 PREPARED_CATALOGUE = "batch INT, movieId BIGINT, title STRING, genre STRING, row_id BIGINT"
 
 
-def prepare_batches(store: TableStore, staged: DataFrame, catalogue_rows: DataFrame
-                    ) -> tuple[DataFrame, DataFrame]:
+def prepare_batches(store: TableStore, staged: DataFrame, catalogue_rows: DataFrame,
+                    quarantine_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Deduplicate every pending batch once and write it partitioned by batch.
 
     Both tables of every step read their batch's partition by pruning, so
     the deduplicating shuffle runs once per load instead of once per table
-    and batch, and each step's lineage starts at these files.
+    and batch, and each step's lineage starts at these files. Invalid rows
+    go to ``quarantine_dir`` in a concurrent job.
     """
     root = f"{store.root}/prepared/{uuid.uuid4().hex[:12]}"
-    (valid_batch_ratings(staged).write.mode("errorifexists")
-     .partitionBy("batch").parquet(f"{root}/ratings"))
-    (batch_catalogue(catalogue_rows).write.mode("errorifexists")
-     .partitionBy("batch").parquet(f"{root}/catalogue"))
+    writes = [(valid_batch_ratings(staged), f"{root}/ratings", ("batch",)),
+              (batch_catalogue(catalogue_rows), f"{root}/catalogue", ("batch",))]
+    if quarantine_dir is not None:
+        writes.append((invalid_staged_rows(staged), quarantine_dir, ()))
+    write_concurrently(writes)
     spark = store.spark
     return (spark.read.schema(PREPARED_RATINGS).parquet(f"{root}/ratings"),
             spark.read.schema(PREPARED_CATALOGUE).parquet(f"{root}/catalogue"))

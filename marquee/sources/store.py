@@ -17,8 +17,10 @@ Layout below the root::
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,6 +52,29 @@ class Commit:
     note: str | None
 
 
+def _write_new(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def write_concurrently(writes: list[tuple[DataFrame, str, tuple[str, ...]]]) -> None:
+    """Write independent DataFrames to new Parquet folders as concurrent jobs.
+
+    Each entry is (frame, folder, partition columns). Returns once all are
+    written; the first failure is raised after the others finish.
+    """
+    if len(writes) == 1:
+        _write_new(*writes[0])
+        return
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        done = [pool.submit(inheritable_thread_target(w[0].sparkSession)(_write_new), *w)
+                for w in writes]
+        for future in done:
+            future.result()
+
+
 class TableStore:
     """The movie and ratings tables of one deployment, under ``root``.
 
@@ -113,11 +138,14 @@ class TableStore:
         """Write the given tables to new folders, then record one commit.
 
         A table given as a DataFrame is written; one given as a path is
-        adopted as it is; one not given keeps its current version.
+        adopted as it is; one not given keeps its current version. Two
+        tables are written by concurrent Spark jobs; the commit record is
+        appended only after both succeed.
         """
         previous = self.latest()
         step = 1 if previous is None else previous.step + 1
         locations = {}
+        writes = []
         for table, value in ((MOVIES, movies), (RATINGS, ratings)):
             if value is None:
                 locations[table] = None if previous is None else getattr(previous, table)
@@ -125,8 +153,10 @@ class TableStore:
                 locations[table] = value
             else:
                 location = self._new_location(table, step)
-                value.write.mode("errorifexists").parquet(location)
+                writes.append((value, location))
                 locations[table] = location
+        if writes:
+            write_concurrently([(df, path, ()) for df, path in writes])
         if batch is None and previous is not None:
             batch = previous.batch
         record = Commit(step, batch, locations[MOVIES], locations[RATINGS], note)
