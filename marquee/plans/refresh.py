@@ -34,6 +34,7 @@ from marquee.plans.stored import TOP_K, top_by_score
 from marquee.schemas import MOVIE_COLUMNS
 from marquee.session import fresh_work_dir
 from marquee.sources import tables
+from marquee.sources.files import read_text_lines
 from marquee.sources.store import MOVIES, RATINGS, TableStore, write_concurrently
 
 MODES = ("additive", "batch", "recompute")
@@ -463,3 +464,24 @@ LEFT JOIN batch_mode b ON b.movieId = ids.movieId
 LEFT JOIN recompute c ON c.movieId = ids.movieId
 WHERE ids.movieId IS NOT NULL
 """
+
+
+def load_raw_files(spark: SparkSession, ratings_path: str, movies_path: str, store_root: str,
+                   mode: str = "additive", m: float = DEFAULT_PRIOR_WEIGHT,
+                   cached: bool = False) -> DataFrame:
+    """The whole load from raw text files into the store at ``store_root``.
+
+    Files are read as text (their batch from a ``batch=NN`` folder in the
+    path), cleaned with rejects quarantined, and applied in batch order.
+    An empty store gets empty tables first; a filled one continues.
+    """
+    store = TableStore(spark, store_root)
+    work = f"{store.root}/staging/{uuid.uuid4().hex[:12]}"
+    staged = clean_rating_lines(spark, read_text_lines(spark, ratings_path),
+                                f"{work}/ratings").select(
+        F.col("line_id").alias("seq"), "batch", "userId", "movieId", "rating", "ts")
+    catalogue = clean_movie_lines(spark, read_text_lines(spark, movies_path),
+                                  f"{work}/movies").select(
+        F.col("line_id").alias("row_id"), "batch", "movieId", "title", "genre")
+    return load_batches(store, staged, catalogue, mode, m, cached,
+                        quarantine_dir=f"{work}/quarantine")
