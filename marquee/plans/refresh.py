@@ -73,8 +73,17 @@ def load_batches(store: TableStore, staged: DataFrame, catalogue_rows: DataFrame
     if not todo:
         return store.read(MOVIES)
     pending = F.col("batch").isin(todo)
-    ratings_all, catalogue_all = prepare_batches(
-        store, staged.where(pending), catalogue_rows.where(pending), quarantine_dir)
+    if cached:
+        # Each batch is deduplicated once into memory and released after
+        # its commit, instead of being written partitioned by batch.
+        if quarantine_dir is not None:
+            write_concurrently([(invalid_staged_rows(staged.where(pending)),
+                                 quarantine_dir, ())])
+        ratings_all = valid_batch_ratings(staged.where(pending))
+        catalogue_all = batch_catalogue(catalogue_rows.where(pending))
+    else:
+        ratings_all, catalogue_all = prepare_batches(
+            store, staged.where(pending), catalogue_rows.where(pending), quarantine_dir)
     # Tables a step wrote hold one row per movie; an adopted or restored
     # table may not, so the first step reduces it.
     unique = store.latest().note not in ("adopt", "restore", "create")
@@ -83,8 +92,11 @@ def load_batches(store: TableStore, staged: DataFrame, catalogue_rows: DataFrame
         r_b = one_batch(ratings_all, b).select("userId", "movieId", "rating")
         k_b = one_batch(catalogue_all, b).select("movieId", "title", "genre")
         if cached:
+            # Filled before the two tables are written concurrently, so
+            # both read the batch from memory.
             r_b = r_b.persist(StorageLevel.MEMORY_AND_DISK)
             k_b = k_b.persist(StorageLevel.MEMORY_AND_DISK)
+            write_concurrently([(r_b, None, ()), (k_b, None, ())])
         movies, ratings = store.read(MOVIES), store.read(RATINGS)
         new_ratings = upsert_ratings(ratings, r_b)
         if mode == "additive":

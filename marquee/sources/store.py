@@ -52,7 +52,10 @@ class Commit:
     note: str | None
 
 
-def _write_new(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+def _write_new(df: DataFrame, path: str | None, partition_by: tuple[str, ...] = ()) -> None:
+    if path is None:
+        df.write.format("noop").mode("overwrite").save()
+        return
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -62,8 +65,9 @@ def _write_new(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
 def write_concurrently(writes: list[tuple[DataFrame, str, tuple[str, ...]]]) -> None:
     """Write independent DataFrames to new Parquet folders as concurrent jobs.
 
-    Each entry is (frame, folder, partition columns). Returns once all are
-    written; the first failure is raised after the others finish.
+    Each entry is (frame, folder, partition columns); a folder of None only
+    computes the frame (filling its cache, if persisted). Returns once all
+    are written; the first failure is raised after the others finish.
     """
     if len(writes) == 1:
         _write_new(*writes[0])
