@@ -103,7 +103,7 @@ def test_replaying_batch_one_doubles_additive_counts(spark, tmp_path):
 
 
 def _brute_force_additive(d, m=1000):
-    """The additive contract computed row by row in pandas."""
+    """The additive load computed row by row in pandas, straight from its rules."""
     staged = pd.read_parquet(f"{d}/staged_ratings.parquet")
     cat = pd.read_parquet(f"{d}/catalogue_rows.parquet")
     ms = pd.read_parquet(f"{d}/movie_state.parquet")
