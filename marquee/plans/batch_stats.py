@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from marquee.functions.scoring import (DEFAULT_PRIOR_WEIGHT, weighted_rating_float32_udf,
                                        weighted_rating_from_mean)
 from marquee.operators.batches import batch_catalogue, batch_movie_totals, valid_batch_ratings
+from marquee.operators.upserts import last_per_key
 from marquee.plans.sql_common import BATCH_CATALOGUE_CTE, VALID_BATCH_RATINGS_CTE
+from marquee.plans.stored import movie_genres
 from marquee.sources import tables
 
 
@@ -288,3 +290,76 @@ SELECT movieId, month, n AS n_ratings, s / n AS avg_rating,
 FROM monthly
 WINDOW w AS (PARTITION BY movieId ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
+
+
+def latest_movie_genres(catalogue_rows: DataFrame) -> DataFrame:
+    """Each movie's genres from the last batch listing it: (movieId, genre)."""
+    latest = last_per_key(batch_catalogue(catalogue_rows), ["movieId"], "batch", ["genre"])
+    return movie_genres(latest).select("movieId", "genre").dropDuplicates()
+
+
+def genre_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per genre and UTC calendar year: ratings, their mean, and movies rated.
+
+    Ratings are first reduced to one row per (movie, year), so the join
+    with the genre table meets movie-sized inputs; a movie counts in every
+    genre its latest catalogue listing names.
+    """
+    r = _batch_ratings(spark, tables_dir).where(F.col("ts").isNotNull())
+    year = F.year(F.date_from_unix_date(
+        F.floor(F.unix_seconds("ts") / F.lit(86400)).cast("int")))
+    per_movie = (r.groupBy("movieId", year.alias("year"))
+                 .agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_sum")))
+    genres = latest_movie_genres(tables.catalogue_rows(spark, tables_dir))
+    return (per_movie.join(genres, "movieId")
+            .groupBy("genre", "year")
+            .agg(F.sum("_n").alias("n_ratings"),
+                 (F.sum("_sum") / F.sum("_n")).alias("avg_rating"),
+                 F.count(F.lit(1)).alias("n_movies")))
+
+
+GENRE_TRENDS_SQL = f"""
+WITH {VALID_BATCH_RATINGS_CTE}, {BATCH_CATALOGUE_CTE.strip()},
+latest AS (
+  SELECT movieId, genre FROM (
+    SELECT *, row_number() OVER (PARTITION BY movieId ORDER BY batch DESC) AS pick FROM k)
+  WHERE pick = 1),
+g AS (
+  SELECT DISTINCT movieId, trim(u.genre, ' ') AS genre
+  FROM latest, unnest(string_split(latest.genre, '|')) AS u(genre)),
+per_movie AS (
+  SELECT movieId, year(ts AT TIME ZONE 'UTC') AS year, count(*) AS n, sum(rating) AS s
+  FROM r WHERE ts IS NOT NULL GROUP BY ALL)
+SELECT g.genre, CAST(p.year AS INTEGER) AS year, CAST(sum(p.n) AS BIGINT) AS n_ratings,
+       sum(p.s) / sum(p.n) AS avg_rating, count(*) AS n_movies
+FROM per_movie p JOIN g USING (movieId)
+WHERE g.genre <> '' AND g.genre <> '(none)'
+GROUP BY g.genre, p.year
+"""
+
+
+def catalogue_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch: valid ratings, those whose movie the batch catalogues, and the share.
+
+    A load health figure: votes for uncatalogued movies never reach the
+    movie table. Ratings are reduced per (batch, movie) before the join.
+    """
+    totals = (_batch_ratings(spark, tables_dir).groupBy("batch", "movieId")
+              .agg(F.count(F.lit(1)).alias("_n")))
+    listed = batch_catalogue(tables.catalogue_rows(spark, tables_dir)).select(
+        "batch", "movieId", F.lit(True).alias("_listed"))
+    joined = totals.join(listed, ["batch", "movieId"], "left")
+    covered = F.sum(F.when(F.col("_listed"), F.col("_n")).otherwise(0))
+    return (joined.groupBy("batch")
+            .agg(F.sum("_n").alias("ratings"), covered.alias("catalogued_ratings"))
+            .withColumn("share", F.col("catalogued_ratings") / F.col("ratings")))
+
+
+CATALOGUE_COVERAGE_SQL = f"""
+WITH {VALID_BATCH_RATINGS_CTE}, {BATCH_CATALOGUE_CTE.strip()}
+SELECT r.batch, count(*) AS ratings,
+       CAST(count(k.movieId) AS BIGINT) AS catalogued_ratings,
+       count(k.movieId) / count(*) AS share
+FROM r LEFT JOIN k ON r.batch = k.batch AND r.movieId = k.movieId
+GROUP BY r.batch
+"""
