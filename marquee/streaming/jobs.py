@@ -108,13 +108,14 @@ def stream_ratings_over_time(spark: SparkSession, landing: str, work_dir: str,
 
     Before each micro-batch the watermark is the latest rating time of the
     earlier micro-batches minus ``delay_days``; rows below it are dropped.
+    The latest time is kept in microseconds, the precision of a timestamp.
     The monthly table (movies times months, independent of the number of
     ratings) and the latest time are committed together per epoch.
     """
     rows = valid_rating_rows(staged_stream(spark, landing, files_per_trigger)).where(
         F.col("ts").isNotNull())
     log = EpochLog(spark, f"{work_dir}/monthly")
-    delay = delay_days * 86400
+    delay = delay_days * 86400 * 1_000_000
 
     def merge(batch: DataFrame, epoch: int) -> None:
         if log.committed(epoch):
@@ -122,7 +123,7 @@ def stream_ratings_over_time(spark: SparkSession, landing: str, work_dir: str,
         latest = log.mark()
         kept = batch
         if latest is not None:
-            cutoff = F.timestamp_seconds(F.lit(int(latest) - delay))
+            cutoff = F.timestamp_micros(F.lit(int(latest) - delay))
             kept = batch.where(F.col("ts") >= cutoff)
         month_start = F.timestamp_seconds(F.unix_date(utc_month()).cast("long") * 86400)
         partial = (kept.groupBy("movieId", month_start.alias("month_start"))
@@ -132,7 +133,7 @@ def stream_ratings_over_time(spark: SparkSession, landing: str, work_dir: str,
                   .groupBy("movieId", "month_start")
                   .agg(F.sum("n_ratings").alias("n_ratings"),
                        F.sum("rating_sum").alias("rating_sum")))
-        newest = batch.agg(F.max(F.unix_seconds("ts"))).first()[0]
+        newest = batch.agg(F.max(F.unix_micros("ts"))).first()[0]
         marks = [v for v in (latest, newest) if v is not None]
         log.commit(merged, epoch, max(marks) if marks else None)
 
