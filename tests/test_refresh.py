@@ -215,3 +215,21 @@ def test_rerun_from_saved_is_repeatable(spark, small_dir, tmp_path):
 def test_first_load_top_movies_matches_sql(spark, matches_sql, mid_dir):
     matches_sql(refresh.first_load_top_movies(spark, mid_dir),
                 refresh.FIRST_LOAD_TOP_MOVIES_SQL, mid_dir, sort_by=["rank"])
+
+
+def test_batch_mode_through_the_udf_equals_builtin(spark, small_dir, tmp_path):
+    staged = tables.staged_ratings(spark, small_dir)
+    catalogue = tables.catalogue_rows(spark, small_dir)
+    results = []
+    for use_udf in (False, True):
+        store = TableStore(spark, str(tmp_path / f"store-{use_udf}"))
+        store.commit(ratings=tables.table_path(small_dir, "rating_state"), batch=0,
+                     note="adopt")
+        results.append({r.movieId: r for r in refresh.load_batches(
+            store, staged, catalogue, "batch", use_udf=use_udf).collect()})
+    builtin, udf = results
+    assert set(builtin) == set(udf)
+    for movie, row in builtin.items():
+        assert row.vote_count == udf[movie].vote_count
+        a, b = row.weighted_rating, udf[movie].weighted_rating
+        assert (a is None and b is None) or abs(a - b) <= abs(a) * 2 ** -23

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from marquee.operators.batches import valid_rating_rows
-from marquee.plans import refresh
+from marquee.plans import ingest, refresh
 from marquee.sources import tables
 from marquee.sources.store import TableStore
 from marquee.streaming import jobs
@@ -69,3 +69,26 @@ def test_refresh_stream_resumes_after_stop(spark, small_dir, tmp_path):
     got = jobs.stream_refresh(spark, landing, catalogue, store, str(tmp_path / "stream"))
     assert store.last_batch() == 6
     assert _same(got, refresh.refresh_additive(spark, small_dir))
+
+
+def _land_files(tables_dir, landing, files, first=0):
+    os.makedirs(landing, exist_ok=True)
+    table = pq.read_table(f"{tables_dir}/rating_lines.parquet")
+    for n, name in enumerate(files, start=first):
+        part = table.filter(pc.equal(table.column("file"), name)).sort_by("line_no")
+        path = os.path.join(landing, f"part-{n:05d}.parquet")
+        pq.write_table(part, path)
+
+
+def test_cleaning_stream_writes_each_line_once_across_restarts(spark, small_dir, tmp_path):
+    names = sorted({r.file for r in tables.rating_lines(spark, small_dir)
+                    .select("file").distinct().collect()})
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    half = len(names) // 2
+    _land_files(small_dir, landing, names[:half])
+    jobs.stream_clean_ratings(spark, landing, work, files_per_trigger=2)
+    _land_files(small_dir, landing, names[half:], first=half)
+    got = jobs.stream_clean_ratings(spark, landing, work, files_per_trigger=2)
+    expected = ingest.clean_ratings(spark, small_dir)
+    assert got.count() == got.select("line_id").distinct().count()
+    assert _same(got, expected)
