@@ -5,12 +5,13 @@ that source row (source nulls overwrite; repeated target rows are each
 replaced) and inserts source rows whose key the target lacks. Nothing is
 deleted, and null keys never match.
 
-It is built as two joins rather than one full outer join:
+It is built from one left join rather than a full outer join:
 
 * target LEFT JOIN source on the key: the source side has one row per key,
   so adaptive execution may split a hot target key across tasks;
-* source LEFT ANTI JOIN the target's distinct keys: the distinct keys are
-  reduced map-side first, so a repeated target key shuffles once per task.
+* the keys that join matched are at most the source's, so the inserts are
+  the source LEFT ANTI JOIN those keys. Both branches read the same
+  shuffled target, which Spark reuses, so the target is shuffled once.
 """
 
 from __future__ import annotations
@@ -50,8 +51,8 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     updated = flagged.select(*keys, *[
         F.when(F.col("_matched"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
         for c in values]).select(*columns)
-    target_keys = target.select(*keys).distinct()
-    inserted = source.select(*columns).join(target_keys, keys, "left_anti")
+    matched = flagged.where(F.col("_matched")).select(*keys).distinct()
+    inserted = source.select(*columns).join(matched, keys, "left_anti")
     return updated.unionByName(inserted)
 
 
