@@ -251,11 +251,12 @@ class EpochLog:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def commit(self, df: DataFrame, epoch: int, mark: int | None = None) -> None:
+    def commit(self, df: DataFrame, epoch: int, mark: int | None = None,
+               partition_by: tuple[str, ...] = ()) -> None:
         if self.committed(epoch):
             return
         path = f"{self.root}/{epoch:09d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(path)
+        _write_new(df, path, partition_by)
         (self.spark.createDataFrame([(int(epoch), path, mark)], EPOCH_SCHEMA)
          .coalesce(1).write.mode("append").parquet(f"{self.root}/_commits"))
         self._load().append((int(epoch), path, mark))

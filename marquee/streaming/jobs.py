@@ -150,7 +150,10 @@ def stream_dedup_ratings(spark: SparkSession, landing: str, work_dir: str,
     Within a micro-batch each distinct row keeps its smallest seq (nulls
     and NaN compare equal in grouping); rows already delivered by an
     earlier micro-batch are removed with an anti-join against the rows
-    kept so far. Each epoch appends its new rows exactly once.
+    kept so far. A row can only repeat one of its own batch, so the lookup
+    filters the kept rows to the batches the micro-batch holds; the filter
+    reaches the Parquet reader, which skips row groups of other batches.
+    Each epoch appends its new rows exactly once.
     """
     stream = staged_stream(spark, landing, files_per_trigger)
     log = EpochLog(spark, f"{work_dir}/kept", append=True)
@@ -159,8 +162,10 @@ def stream_dedup_ratings(spark: SparkSession, landing: str, work_dir: str,
     def keep_first(batch: DataFrame, epoch: int) -> None:
         if log.committed(epoch):
             return
+        present = [r[0] for r in batch.select("batch").distinct().collect()]
         first = batch.groupBy(*DEDUP_KEY).agg(F.min("seq").alias("seq")).select(*columns)
-        seen = log.read(schemas.STAGED_RATINGS).select(*DEDUP_KEY)
+        seen = (log.read(schemas.STAGED_RATINGS).where(F.col("batch").isin(present))
+                .select(*DEDUP_KEY))
         match = [first[c].eqNullSafe(seen[c]) for c in DEDUP_KEY]
         log.commit(first.join(seen, match, "left_anti"), epoch)
 
