@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import licences, packing, secrets, sharding, simhash, templates, toxicity, urls
+from marquee.llm import (embeddings, language_model, licences, packing, secrets, sharding, simhash,
+                         templates, toxicity, urls)
 from marquee.sources.tables import read_table
 
 SITE_RULES = (urls.site_rule("com", "/", "allow"),
@@ -100,3 +101,18 @@ def licence_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_join(F.array_sort(F.array_union(by_name, F.coalesce("stated", none))), ",")
         .alias("labels"),
         F.coalesce("score", F.lit(0.0)).alias("score")))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is to a byte model; a tenth of the ids is held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    scores = language_model.score_texts(docs, id_remainder(10) != 0)
+    return scores.select("doc_id", (id_remainder(10) == 0).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def embedding_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vectors of equal label within a cosine of 0.93, and the groups they form."""
+    links = embeddings.link_embeddings(read_table(spark, tables_dir, "embeddings"))
+    return links.select("vec_id", "n_links", F.col("component").alias("component_id"),
+                        (F.col("vec_id") == F.col("component")).alias("kept"))
