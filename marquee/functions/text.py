@@ -19,11 +19,11 @@ RATINGS_HEADER = "userId"
 MOVIES_HEADER = "movieId"
 
 # A base-10 integer: optional minus sign, then digits only.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"\A-?[0-9]+\z"
 # A finite decimal: optional sign, digits, at most one point.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # First field, everything up to the last comma, and the last field.
-CATALOGUE_LINE_PATTERN = r"(?s)^([^,]*),(.*),([^,]*)$"
+CATALOGUE_LINE_PATTERN = r"(?s)\A([^,]*),(.*),([^,]*)\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -73,7 +73,7 @@ def epoch_seconds_to_ts(text: Column | str) -> Column:
     """Epoch seconds as a UTC instant when the text is a base-10 integer."""
     seconds = parse_long(text)
     # Seconds whose microseconds would overflow a 64-bit value give null.
-    in_range = seconds.between(-9_000_000_000_000, 9_000_000_000_000)
+    in_range = seconds.between(-9_223_372_036_854, 9_223_372_036_854)
     return F.when(in_range, F.timestamp_seconds(seconds))
 
 

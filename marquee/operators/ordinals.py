@@ -16,16 +16,16 @@ from pyspark.sql import functions as F
 
 from marquee.session import checkpoint_root
 
-# Rows of a per-bucket summary stay below this many, whatever the data size.
-MAX_BUCKETS = 4096
+# Keys a bucket spans at most, so that a bucket's sort fits in one task.
+BUCKET_KEYS = 1_000_000
 
 
 def _bucket_width(df: DataFrame, key: str, buckets: int) -> tuple[int, int]:
-    """Minimum key and bucket width so that [min, max] splits into buckets."""
+    """Minimum key and width so that [min, max] splits into ``buckets`` or more."""
     lo, hi = df.agg(F.min(key), F.max(key)).first()
     if lo is None:
         return 0, 1
-    return int(lo), max(1, math.ceil((int(hi) - int(lo) + 1) / buckets))
+    return int(lo), max(1, min(BUCKET_KEYS, math.ceil((int(hi) - int(lo) + 1) / buckets)))
 
 
 def sorted_row_numbers(df: DataFrame, order: list[Column], name: str = "rank"
@@ -106,7 +106,7 @@ def run_numbers(df: DataFrame, order_key: str, group_key: str, name: str = "run"
     spark = df.sparkSession
     if buckets is None:
         parallelism = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        buckets = min(MAX_BUCKETS, max(1, 4 * parallelism))
+        buckets = max(1, 4 * parallelism)
     lo, width = _bucket_width(df, order_key, buckets)
     bucketed = df.withColumn("_bucket", F.floor((F.col(order_key) - F.lit(lo))
                                                 / F.lit(width)).cast("long"))

@@ -56,9 +56,13 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     return updated.unionByName(inserted)
 
 
-def upsert_ratings(target: DataFrame, source: DataFrame, check_unique: bool = False
+def upsert_ratings(target: DataFrame, source: DataFrame, check_unique: bool = True
                    ) -> DataFrame:
-    """Ratings table after upserting a batch on (userId, movieId)."""
+    """Ratings table after upserting a batch on (userId, movieId).
+
+    A source that repeats a key is an error. Callers whose source has one row
+    per key by construction turn that check off.
+    """
     if check_unique:
         require_unique_keys(source, RATING_KEY)
     return upsert(target.select("userId", "movieId", "rating"),

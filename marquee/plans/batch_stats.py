@@ -205,7 +205,7 @@ def late_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_batch = r.groupBy("batch").agg(F.max("ts").alias("_max_ts"))
     earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_batch.select("batch", F.max("_max_ts").over(earlier).alias("watermark"))
-    late = (r.join(marks, "batch")
+    late = (r.join(F.broadcast(marks), "batch")         # one row per batch
             .where(F.col("ts").isNotNull() & (F.col("ts") < F.col("watermark"))))
     lateness = F.expr("(unix_micros(watermark) - unix_micros(ts)) div 1000000")
     return late.select("seq", "batch", "movieId", "ts", lateness.alias("lateness_s"))

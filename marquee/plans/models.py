@@ -58,8 +58,11 @@ def fit_baseline_biases(ratings: DataFrame, reg: float = BIAS_REGULARISATION,
                        .agg(F.max(F.abs(F.col("bias") - F.col("_old")))).first()[0])
             moved = max(moved or 0.0, moved_u or 0.0)
         user_bias, movie_bias = new_user, new_movie
-        if moved is not None and moved < tolerance:
+        if moved is None or moved < tolerance:
             break
+    else:
+        obs.unpersist()
+        raise RuntimeError(f"biases still move by {moved:g} after {max_iterations} iterations")
     obs.unpersist()
     return user_bias, movie_bias, mu
 

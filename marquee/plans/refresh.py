@@ -25,7 +25,7 @@ from marquee.operators.batches import (batch_catalogue, one_batch, stored_movies
                                        valid_batch_ratings)
 from marquee.operators.ordinals import rank_descending
 from marquee.operators.quality import invalid_reason
-from marquee.operators.upserts import upsert_ratings
+from marquee.operators.upserts import RATING_KEY, last_per_key, upsert_ratings
 from marquee.plans.ingest import (PARSED_MOVIE_LINES_CTE, PARSED_RATING_LINES_CTE,
                                   clean_movie_lines, clean_rating_lines)
 from marquee.plans.quality import latest_batch_catalogue
@@ -54,17 +54,21 @@ def invalid_staged_rows(staged: DataFrame) -> DataFrame:
 def load_batches(store: TableStore, staged: DataFrame, catalogue_rows: DataFrame,
                  mode: str = "additive", m: float = DEFAULT_PRIOR_WEIGHT,
                  cached: bool = False, use_udf: bool = False,
-                 quarantine_dir: str | None = None, batches: list[int] | None = None
-                 ) -> DataFrame:
+                 quarantine_dir: str | None = None, batches: list[int] | None = None,
+                 note: str | None = None) -> DataFrame:
     """Apply every staged batch not yet committed, in order; return the movie table.
 
     ``batches`` limits the load to the given batch numbers (default: every
-    batch present). ``cached`` holds the batch's ratings and catalogue in
+    batch present); ``note`` is kept with each batch's commit. Rows without a
+    batch number are an error. ``cached`` holds the batch's ratings and catalogue in
     memory while both tables are written and releases them after the
     commit; it changes the time taken, never a result.
     """
     if mode not in MODES:
         raise ValueError(f"unknown mode {mode!r}")
+    for df in (staged, catalogue_rows):
+        if df.where(F.col("batch").isNull()).take(1):
+            raise ValueError("every row to load needs a batch number")
     store.create_if_absent(mode)
     spark = store.spark
     done = store.last_batch()
@@ -87,30 +91,37 @@ def load_batches(store: TableStore, staged: DataFrame, catalogue_rows: DataFrame
     # Tables a step wrote hold one row per movie; an adopted or restored
     # table may not, so the first step reduces it.
     unique = store.latest().note not in ("adopt", "restore", "create")
+    if mode != "recompute":
+        # These modes never read the ratings table, so it takes all batches at
+        # once. It is committed first: a load that stops later repeats an upsert
+        # that changes nothing, and no batch's ratings are missing.
+        spark.sparkContext.setJobDescription(f"upsert ratings of batches {todo}")
+        last = last_per_key(ratings_all.where(pending), RATING_KEY, "batch", ["rating"])
+        store.commit(ratings=upsert_ratings(store.read(RATINGS), last, check_unique=False),
+                     note="ratings")
     for b in sorted(todo):
         spark.sparkContext.setJobDescription(f"load batch {b} ({mode})")
         r_b = one_batch(ratings_all, b).select("userId", "movieId", "rating")
         k_b = one_batch(catalogue_all, b).select("movieId", "title", "genre")
-        if cached:
-            # Filled before the two tables are written concurrently, so
-            # both read the batch from memory.
-            r_b = r_b.persist(StorageLevel.MEMORY_AND_DISK)
-            k_b = k_b.persist(StorageLevel.MEMORY_AND_DISK)
-            write_concurrently([(r_b, None, ()), (k_b, None, ())])
-        movies, ratings = store.read(MOVIES), store.read(RATINGS)
-        new_ratings = upsert_ratings(ratings, r_b)
-        if mode == "additive":
-            new_movies = steps.additive_step(movies, r_b, k_b, m, unique)
-        elif mode == "batch":
-            new_movies = steps.batch_mode_step(movies, r_b, k_b, m, use_udf)
-        else:
-            new_movies = steps.recompute_scores(
-                steps.recompute_catalogue(movies, k_b, unique), new_ratings, m)
-        store.commit(new_movies, new_ratings, batch=b)
+        held = [r_b.persist(StorageLevel.MEMORY_AND_DISK),
+                k_b.persist(StorageLevel.MEMORY_AND_DISK)] if cached else []
+        try:
+            movies = store.read(MOVIES)
+            if mode == "additive":
+                new_movies = steps.additive_step(movies, r_b, k_b, m, unique)
+            elif mode == "batch":
+                new_movies = steps.batch_mode_step(movies, r_b, k_b, m, use_udf)
+            else:
+                # Scores come from the ratings as written, so the upsert runs once.
+                store.commit(ratings=upsert_ratings(store.read(RATINGS), r_b, check_unique=False),
+                             note="ratings")
+                new_movies = steps.recompute_scores(
+                    steps.recompute_catalogue(movies, k_b, unique), store.read(RATINGS), m)
+            store.commit(new_movies, batch=b, note=note)
+        finally:
+            for table in held:
+                table.unpersist()
         unique = True
-        if cached:
-            r_b.unpersist()
-            k_b.unpersist()
     spark.sparkContext.setJobDescription(None)
     return store.read(MOVIES)
 
@@ -483,8 +494,9 @@ def load_raw_files(spark: SparkSession, ratings_path: str, movies_path: str, sto
                    cached: bool = False) -> DataFrame:
     """The whole load from raw text files into the store at ``store_root``.
 
-    Files are read as text (their batch from a ``batch=NN`` folder in the
-    path), cleaned with rejects quarantined, and applied in batch order.
+    Files are read as text, cleaned with rejects quarantined, and applied in
+    batch order. The batch number comes from a ``batch=NN`` folder in the
+    path; files without one form a new batch after all others.
     An empty store gets empty tables first; a filled one continues.
     """
     store = TableStore(spark, store_root)
@@ -495,5 +507,8 @@ def load_raw_files(spark: SparkSession, ratings_path: str, movies_path: str, sto
     catalogue = clean_movie_lines(spark, read_text_lines(spark, movies_path),
                                   f"{work}/movies").select(
         F.col("line_id").alias("row_id"), "batch", "movieId", "title", "genre")
+    new = max([store.last_batch(), *batch_numbers(staged, catalogue)]) + 1
+    staged, catalogue = (df.withColumn("batch", F.coalesce("batch", F.lit(new)))
+                         for df in (staged, catalogue))
     return load_batches(store, staged, catalogue, mode, m, cached,
                         quarantine_dir=f"{work}/quarantine")

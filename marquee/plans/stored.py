@@ -131,9 +131,9 @@ QUALIFY rank <= {TOP_K}
 
 def stored_prior(s: DataFrame) -> DataFrame:
     """One row: the mean of sum/count over movies with votes, and how many."""
+    mean = F.col("vote_sum") / F.col("vote_count")
     return (s.where(F.col("vote_count") > 0)
-            .agg(F.avg(F.col("vote_sum") / F.col("vote_count")).alias("prior"),
-                 F.count(F.lit(1)).alias("movies")))
+            .agg(F.avg(mean).alias("prior"), F.count(mean).alias("movies")))
 
 
 def prior_from_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,7 +143,7 @@ def prior_from_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 PRIOR_FROM_TOTALS_SQL = f"""
 WITH {STORED_MOVIES_CTE}
-SELECT avg(vote_sum / vote_count) AS prior, count(*) AS movies
+SELECT avg(vote_sum / vote_count) AS prior, count(vote_sum / vote_count) AS movies
 FROM s WHERE vote_count > 0
 """
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee import schemas
+from marquee.functions.text import parse_finite_decimal, parse_long
 from marquee.session import checkpoint_root
 
 # Folder naming that carries a file's load batch, as in ratings/batch=01/.
@@ -65,9 +66,14 @@ def write_text_records(records: DataFrame, path: str, column: str = "record") ->
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Headerless rating CSV (userId, movieId, rating) with the fixed schema.
 
-    Unparsable numbers are read as null, so callers can reject them.
+    A field that is no number is read as null and leaves the others as they
+    are, so callers can reject it; NaN stays NaN.
     """
-    return spark.read.schema(schemas.RATINGS).option("mode", "PERMISSIVE").csv(path)
+    rows = spark.read.schema("userId STRING, movieId STRING, rating STRING").csv(path)
+    rating = F.when(F.col("rating") == "NaN", F.lit(float("nan"))).otherwise(
+        parse_finite_decimal("rating"))
+    return rows.select(parse_long("userId").alias("userId"), parse_long("movieId").alias("movieId"),
+                       rating.alias("rating"))
 
 
 def read_movies_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -75,8 +81,9 @@ def read_movies_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Titles may be quoted to hold commas; a doubled quote inside is a quote.
     """
-    return (spark.read.schema(schemas.CATALOGUE)
+    rows = (spark.read.schema("movieId STRING, title STRING, genre STRING")
             .option("quote", '"').option("escape", '"').csv(path))
+    return rows.withColumn("movieId", parse_long("movieId"))
 
 
 def write_movies_csv(movies: DataFrame, path: str) -> None:

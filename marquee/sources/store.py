@@ -119,6 +119,14 @@ class TableStore:
         commit = self.latest()
         return 0 if commit is None or commit.batch is None else int(commit.batch)
 
+    def note_of(self, batch: int) -> str | None:
+        """The note of the commit that last applied ``batch``."""
+        commits = self._commits()
+        row = None if commits is None else (
+            commits.where((F.col("batch") == batch) & F.col("note").isNotNull()
+                          & (F.col("note") != "ratings")).orderBy(F.col("step").desc()).first())
+        return None if row is None else row["note"]
+
     def path(self, table: str) -> str | None:
         commit = self.latest()
         return None if commit is None else getattr(commit, table)

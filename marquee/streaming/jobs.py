@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee import schemas
@@ -38,7 +38,7 @@ RATING_LINES_SCHEMA = "line_id BIGINT, batch INT, file STRING, line_no INT, line
 DEDUP_KEY = ["batch", "userId", "movieId", "rating", "ts"]
 
 
-def staged_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = 1
+def staged_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None
                   ) -> DataFrame:
     """Staged rating files landing in ``landing``, read as a stream."""
     reader = spark.readStream.schema(schemas.STAGED_RATINGS)
@@ -54,7 +54,7 @@ def _run(stream_writer, checkpoint: str) -> None:
 
 
 def stream_clean_ratings(spark: SparkSession, landing: str, work_dir: str,
-                         files_per_trigger: int | None = 1) -> DataFrame:
+                         files_per_trigger: int | None = None) -> DataFrame:
     """Clean raw rating lines as files land; return the accepted records.
 
     Accepted records and quarantined lines go to one Parquet output
@@ -77,7 +77,7 @@ def stream_clean_ratings(spark: SparkSession, landing: str, work_dir: str,
 
 
 def stream_vote_totals(spark: SparkSession, landing: str, work_dir: str,
-                       files_per_trigger: int | None = 1) -> DataFrame:
+                       files_per_trigger: int | None = None) -> DataFrame:
     """Running per-movie vote totals over valid staged rows as they land."""
     totals = (valid_rating_rows(staged_stream(spark, landing, files_per_trigger))
               .groupBy("movieId")
@@ -98,33 +98,37 @@ def totals_schema() -> str:
     return "movieId BIGINT, vote_sum DOUBLE, vote_count BIGINT"
 
 
+LATEST_SCHEMA = "batch INT, latest TIMESTAMP"
 MONTHLY_SCHEMA = "movieId BIGINT, month_start TIMESTAMP, n_ratings BIGINT, rating_sum DOUBLE"
 
 
 def stream_ratings_over_time(spark: SparkSession, landing: str, work_dir: str,
-                             delay_days: int = 30, files_per_trigger: int | None = 1
+                             delay_days: int = 30, files_per_trigger: int | None = None
                              ) -> DataFrame:
     """Monthly rating counts and means per movie, dropping rows that arrive too late.
 
-    Before each micro-batch the watermark is the latest rating time of the
-    earlier micro-batches minus ``delay_days``; rows below it are dropped.
-    The latest time is kept in microseconds, the precision of a timestamp.
-    The monthly table (movies times months, independent of the number of
-    ratings) and the latest time are committed together per epoch.
+    The watermark of a load batch is the latest rating time of all batches
+    with a smaller number minus ``delay_days``; its rows below that are
+    dropped. So the result doesn't depend on how many files a batch has or
+    how they fall into micro-batches, as long as batches arrive in order.
+    The latest times (a row per batch and epoch) are committed before the
+    monthly table; repeating either after a failure changes nothing.
     """
     rows = valid_rating_rows(staged_stream(spark, landing, files_per_trigger)).where(
         F.col("ts").isNotNull())
     log = EpochLog(spark, f"{work_dir}/monthly")
-    delay = delay_days * 86400 * 1_000_000
+    times = EpochLog(spark, f"{work_dir}/latest-times", append=True)
+    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
 
     def merge(batch: DataFrame, epoch: int) -> None:
         if log.committed(epoch):
             return
-        latest = log.mark()
-        kept = batch
-        if latest is not None:
-            cutoff = F.timestamp_micros(F.lit(int(latest) - delay))
-            kept = batch.where(F.col("ts") >= cutoff)
+        times.commit(batch.groupBy("batch").agg(F.max("ts").alias("latest")), epoch)
+        cutoffs = (times.read(LATEST_SCHEMA).groupBy("batch").agg(F.max("latest").alias("latest"))
+                   .select("batch", (F.max("latest").over(earlier)
+                                     - F.expr(f"INTERVAL {int(delay_days)} DAYS")).alias("cutoff")))
+        kept = (batch.join(F.broadcast(cutoffs), "batch")       # one row per batch
+                .where(F.col("cutoff").isNull() | (F.col("ts") >= F.col("cutoff"))))
         month_start = F.timestamp_seconds(F.unix_date(utc_month()).cast("long") * 86400)
         partial = (kept.groupBy("movieId", month_start.alias("month_start"))
                    .agg(F.count(F.lit(1)).alias("n_ratings"),
@@ -133,9 +137,7 @@ def stream_ratings_over_time(spark: SparkSession, landing: str, work_dir: str,
                   .groupBy("movieId", "month_start")
                   .agg(F.sum("n_ratings").alias("n_ratings"),
                        F.sum("rating_sum").alias("rating_sum")))
-        newest = batch.agg(F.max(F.unix_micros("ts"))).first()[0]
-        marks = [v for v in (latest, newest) if v is not None]
-        log.commit(merged, epoch, max(marks) if marks else None)
+        log.commit(merged, epoch)
 
     _run(rows.writeStream.foreachBatch(merge), f"{work_dir}/checkpoint")
     return log.read(MONTHLY_SCHEMA).select(
@@ -144,7 +146,7 @@ def stream_ratings_over_time(spark: SparkSession, landing: str, work_dir: str,
 
 
 def stream_dedup_ratings(spark: SparkSession, landing: str, work_dir: str,
-                         files_per_trigger: int | None = 1) -> DataFrame:
+                         files_per_trigger: int | None = None) -> DataFrame:
     """Drop re-delivered staged rows as they land, keeping each first copy.
 
     Within a micro-batch each distinct row keeps its smallest seq (nulls
@@ -173,22 +175,32 @@ def stream_dedup_ratings(spark: SparkSession, landing: str, work_dir: str,
     return log.read(schemas.STAGED_RATINGS).select(*columns)
 
 
+class LateRows(ValueError):
+    """Ratings arrived for a batch that the tables already include."""
+
+
 def stream_refresh(spark: SparkSession, landing: str, catalogue_rows: DataFrame,
                    store: TableStore, work_dir: str, m: float = DEFAULT_PRIOR_WEIGHT
                    ) -> DataFrame:
     """Drive the additive refresh from staged batches as they land.
 
     Each micro-batch applies the batches it holds, in order, through the
-    store: a batch already committed is skipped, so a micro-batch re-run
-    after a stop neither counts votes twice nor loses any.
+    store. A micro-batch re-run after a stop skips the batches it has
+    committed before, so votes are never counted twice. All files of a batch
+    must have landed before the job runs: rows that come later for a batch
+    already applied raise ``LateRows`` rather than get lost.
     """
-    stream = staged_stream(spark, landing, 1)
+    stream = staged_stream(spark, landing)
 
     def apply(batch: DataFrame, epoch: int) -> None:
         present = sorted(int(r[0]) for r in batch.select("batch").distinct().collect())
+        own = f"{work_dir} epoch {epoch}"
+        late = [b for b in present if b <= store.last_batch() and store.note_of(b) != own]
+        if late:
+            raise LateRows(f"rows for batches {late}, which are already applied")
         if present:
             refresh.load_batches(store, batch, catalogue_rows, "additive", m,
-                                 batches=present,
+                                 batches=present, note=own,
                                  quarantine_dir=(f"{work_dir}/quarantine/"
                                                  f"{epoch:09d}-{uuid.uuid4().hex[:8]}"))
 

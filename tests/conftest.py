@@ -131,6 +131,12 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame,
             f"row {i} differs:\n spark  {ra}\n oracle {re_}\n columns {cols}")
 
 
+@pytest.fixture(scope="session")
+def run_sql():
+    """Run SQL on DuckDB over a folder's Parquet tables."""
+    return run_duckdb
+
+
 @pytest.fixture(scope="session")
 def matches_sql():
     """Check a Spark DataFrame against SQL run on DuckDB over the same tables."""

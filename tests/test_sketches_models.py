@@ -16,11 +16,10 @@ def test_sketch_matches_sql(spark, matches_sql, request, which, name):
 
 
 @pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
-def test_median_rank_within_tolerance(spark, request, which):
-    from conftest import run_duckdb
+def test_median_rank_within_tolerance(spark, run_sql, request, which):
     d = request.getfixturevalue(which)
     got = sketches.approx_median_rating(spark, d).toPandas().set_index("movieId")
-    exact = run_duckdb(sketches.EXACT_MEDIAN_BOUNDS_SQL, d).set_index("movieId")
+    exact = run_sql(sketches.EXACT_MEDIAN_BOUNDS_SQL, d).set_index("movieId")
     assert set(got.index) == set(exact.index)
     for movie, row in exact.iterrows():
         values = np.asarray(row["ratings"], dtype=float)

@@ -2,8 +2,8 @@
 
 import pytest
 
-from _checks.streaming import queries
 from marquee.plans import refresh
+from marquee.streaming import queries
 
 SQL_JOBS = ["streaming_vote_totals", "streaming_ratings_over_time", "streaming_clean_ratings",
             "streaming_dedup_ratings"]
