@@ -79,8 +79,9 @@ class StringModel:
 
     def __init__(self, random_counts: np.ndarray, ordinary_counts: np.ndarray):
         def logs(counts):
-            smooth = counts + 0.5
-            return np.log(smooth / smooth.sum(1, keepdims=True))
+            # Pairs not seen lean on how common the character is by itself.
+            single = (counts.sum(0) + 0.5) / (counts.sum() + 0.5 * len(CHARACTERS))
+            return np.log((counts + 5 * single) / (counts.sum(1, keepdims=True) + 5))
         self.ratio = logs(random_counts) - logs(ordinary_counts)
 
     def score(self, s: str) -> float:
