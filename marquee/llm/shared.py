@@ -37,18 +37,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node of ``edges`` (a, b): equal roots mean connected.
 
     Each round points every node at the neighbour (or itself) that comes
-    first in a random order of that round, then merges each node into the
-    one it points at. That removes a constant share of the nodes a round,
-    also on long chains, so the rounds grow with the logarithm of the
-    longest path. Edges and pointers stay distributed; only the number of
-    edges left comes to the driver. Null nodes and self-links are ignored.
+    first in an order, then merges each node into the one it points at. Two
+    rounds in one order merge all nodes linked to a common one, however many.
+    After the first two, every other round draws a new random order, which
+    removes a constant share of the nodes also on long chains. Edges and
+    pointers stay distributed; only whether edges are left comes to the
+    driver. Null nodes and self-links are ignored.
     """
     edges = edges.select("a", "b").where("a <> b").distinct()
-    steps, seed = [], 0
+    steps = []
     edges = written(edges, "links")
     while edges.take(1):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        order = lambda c: F.struct(F.xxhash64(F.lit(seed), F.col(c)), F.col(c).alias("node"))
+        draw = len(steps) // 2              # the first order is that of the nodes themselves
+        order = lambda c: F.struct(F.xxhash64(F.lit(draw), F.col(c)) if draw else F.lit(0),
+                                   F.col(c).alias("node"))
         first = (both.groupBy("a").agg(F.min(order("b")).alias("near"))
                  .select(F.col("a").alias("node"),
                          F.least("near", order("a"))["node"].alias("root")))
@@ -59,7 +62,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = written(edges.join(left, "a").join(right, "b")
                         .select(F.col("x").alias("a"), F.col("y").alias("b"))
                         .where("a <> b").distinct(), "links")
-        seed += 1
     if not steps:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
     found = steps[0]

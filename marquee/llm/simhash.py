@@ -60,11 +60,16 @@ def join_runs(keys: np.ndarray, prints: np.ndarray, distance: int) -> np.ndarray
     """For each row, the first row that close pairs with equal keys connect it to.
 
     ``keys`` are sorted. Rows are compared with the next row, the one after
-    it, and so on while keys stay equal; pairs already connected drop out.
+    it, and so on while keys stay equal. Keys whose rows are all connected
+    drop out, so a large group of copies takes few steps.
     """
     root = np.arange(len(keys))
+    first = np.searchsorted(keys, keys)
     step, at = 1, np.arange(len(keys))
     while True:
+        if step & (step - 1) == 0:
+            apart = np.bincount(first[root != root[first]], minlength=len(keys)) > 0
+            at = at[apart[first[at]]]
         at = at[at + step < len(keys)]
         at = at[keys[at] == keys[at + step]]
         if not len(at):
@@ -115,7 +120,7 @@ def close_links(prints: DataFrame, distance: int) -> DataFrame:
         yield linked(key, fp)
 
     return (prints.select(F.explode(keys).alias("key"), "fp").repartition("key")
-            .sortWithinPartitions("key").mapInArrow(links, "a long, b long").distinct())
+            .sortWithinPartitions("key", "fp").mapInArrow(links, "a long, b long").distinct())
 
 
 def fingerprint_groups(prints: DataFrame, distance: int) -> DataFrame:
