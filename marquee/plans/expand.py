@@ -103,9 +103,11 @@ def score_expanded(spark: SparkSession, tables_dir: str,
     """Score each batch of the fourfold expanded ratings (a load test).
 
     Every expanded row with a movie and a real rating counts, repeats
-    included; counts quadruple and means stay put.
+    included; counts quadruple and means stay put. Scores don't depend on
+    users, so the copies get no synthetic ones and no run is numbered.
     """
-    expanded = expand_rows(tables.staged_ratings(spark, tables_dir))
+    copy = F.explode(F.sequence(F.lit(0), F.lit(COPIES)))
+    expanded = tables.staged_ratings(spark, tables_dir).withColumn("copy", copy)
     rows = expanded.where(F.col("movieId").isNotNull() & F.col("rating").isNotNull()
                           & ~F.isnan("rating"))
     return score_each_batch(rows, m)
