@@ -28,7 +28,8 @@ FORMS = (
     ("hex", re.compile(r"[0-9a-f]{24,}"), 0, 24),
 )
 RANDOM = "random"
-STRING = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+LEAST = 16                  # characters of a string that the models judge
+STRING = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % LEAST)
 ORDER = {kind: n for n, kind in enumerate([*(form[0] for form in FORMS), RANDOM])}
 
 CHARACTERS = string.ascii_letters + string.digits + "+/_=-"
@@ -52,9 +53,16 @@ def known_values(text: str) -> list[str]:
 
 
 def other_strings(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[int, str]]:
-    """Long unbroken strings that no span overlaps, as (start, string)."""
-    return [(m.start(), m[0]) for m in STRING.finditer(text)
-            if all(m.end() <= a or m.start() >= b for _, a, b in spans)]
+    """What the spans leave of long unbroken strings, each part as (start, string)."""
+    found = []
+    for m in STRING.finditer(text):
+        at = m.start()
+        for _, a, b in spans:
+            if a < m.end() and b > at:
+                found.append((at, text[at:max(a, at)]))
+                at = b
+        found.append((at, text[at:m.end()]))
+    return [(at, part) for at, part in found if len(part) >= LEAST]
 
 
 def pair_counts(strings: Iterator[str]) -> np.ndarray:
