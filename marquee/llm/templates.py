@@ -1,9 +1,11 @@
 """Benchmark questions inside documents, also with other numbers or names.
 
 Texts are cut into words, and numbers, names and units become typed slots.
-Windows of such templates are joined by hash. Where enough windows of a
-question line up with a document, the slot fillers are compared: a question
-asked again with other values swaps each value for one other, throughout.
+Windows of such templates are joined by hash, and so are windows of the words
+themselves in lower case, which find copies in other capitals and lists of
+values. Where enough windows of a question lie together in a document, the
+slot fillers are compared: a question asked again with other values swaps
+each value for one other, throughout.
 """
 
 from __future__ import annotations
@@ -42,11 +44,41 @@ def template(word: Column) -> Column:
             .when(lower.isin(*UNITS), "<unit>").otherwise(lower))
 
 
-def _window_hashes(codes: Column, size: int) -> Column:
-    """A hash for each run of ``size`` codes, by the place of its first one."""
-    whole = F.slice(codes, 1, F.greatest(F.size(codes) - (size - 1), F.lit(0)))
-    return F.transform(whole, lambda _, at: F.xxhash64(*[F.get(codes, at + n)
-                                                         for n in range(size)]))
+def _begins(slots: Column) -> Column:
+    """The places where slots begin."""
+    return F.transform(slots, lambda _, at: at)
+
+
+def _with_slots(texts: DataFrame, words: str, slots: str, begins: str) -> DataFrame:
+    texts = texts.withColumn(slots, F.transform(words, template))
+    return texts.withColumn(begins, _begins(F.col(slots)))
+
+
+def _fillers(words: Column, begins: Column) -> Column:
+    """The words of each slot, as one string."""
+    return F.transform(begins, lambda at, n: F.array_join(F.slice(
+        words, at + 1, F.coalesce(F.get(begins, n + 1), F.size(words)) - at), " "))
+
+
+def _windows(texts: DataFrame, plain_sizes: list[int], slot_sizes: list[int], *keep: str) -> DataFrame:
+    """A row (hash, at, slot, size) for each window of these sizes in ``words``.
+
+    ``at`` is the window's first word. ``slot`` is its first slot, and null for
+    windows of the words themselves.
+    """
+    texts = _with_slots(texts, "words", "slots", "begins").select(
+        *keep, "begins", F.transform("words", lambda w: F.xxhash64(F.lower(w))).alias("plain"),
+        F.transform("begins", lambda at: F.xxhash64(F.get("slots", at))).alias("codes"))
+
+    def windows(codes: str, size: int) -> Column:
+        slots = codes == "codes"
+        whole = F.slice(codes, 1, F.greatest(F.size(codes) - (size - 1), F.lit(0)))
+        return F.transform(whole, lambda _, n: F.struct(
+            F.xxhash64(F.lit(slots), *[F.get(codes, n + i) for i in range(size)]).alias("hash"),
+            (F.get("begins", n) if slots else n).alias("at"),
+            (n if slots else F.lit(None).cast("int")).alias("slot"), F.lit(size).alias("size")))
+    every = [windows("plain", n) for n in plain_sizes] + [windows("codes", n) for n in slot_sizes]
+    return texts.select(*keep, F.inline(F.concat(*every)))
 
 
 def find_benchmark_items(docs: DataFrame, items: DataFrame, window: int = 8,
@@ -57,52 +89,90 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, window: int = 8,
 
     Returns (id, text_hash, item, start, share, changed): the word where the
     item would begin, the share of its words that lie in matching windows,
-    and how many of its slot values differ, 0 for a plain copy. A window
-    counts if at least half of its words are no slots. A document can hold
-    several items, or one item at several places; each place is a row.
-
-    Null and empty texts hold nothing, and items shorter than ``window`` words
-    are not searched for. Rows equal in id and text count as one document;
-    repeated items are found once each. Other columns are ignored.
+    and how many of its slots are filled otherwise, 0 for a plain copy. Windows
+    match by their words in any capitals, or by their slots if at least
+    ``window`` / 2 of their words are no slots.
+    A document can hold several items, or one item at several places; each
+    place is a row.
+
+    Items shorter than ``window`` words are not searched for. Null and empty
+    texts hold nothing. Rows equal in id and text count as one
+    document; repeated items are found once each. Other columns are ignored.
     """
-    def codes(ws: Column) -> Column:
-        return F.transform(ws, lambda w: F.xxhash64(template(w)))
-
     items = written(items.select(F.col(item_column).alias("item"),
-                                 words(F.col(item_text_column)).alias("asked"))
-                    .distinct().withColumn("n", F.monotonically_increasing_id()), "items")
-    hashed = (items.withColumn("slots", F.transform("asked", template))
-              .select("n", "slots", F.posexplode(_window_hashes(codes(F.col("asked")), window))
-                      .alias("place", "hash")))
-    plain = F.filter(F.slice("slots", F.col("place") + 1, window), lambda w: ~w.startswith("<"))
-    known = written(hashed.where(F.size(plain) * 2 >= window).select("n", "place", "hash"),
-                    "item-windows")
+                                 words(F.col(item_text_column)).alias("words"))
+                    .distinct().where(F.size("words") >= window)
+                    .withColumn("n", F.monotonically_increasing_id()), "items")
+    length = F.size("words")
+    items = written(_with_slots(items, "words", "slots", "begins")
+                    .withColumn("plain_size", F.least(length, F.lit(window)))
+                    .withColumn("slot_size", F.when(length >= window, F.least(
+                        F.size("begins"), F.lit(window)))), "item-slots")
+    plain_sizes, slot_sizes = ([r[0] for r in items.select(c).distinct().dropna().collect()]
+                               for c in ("plain_size", "slot_size"))     # ``window`` rows at most
+    if not plain_sizes:
+        plain_sizes = [window]
+    end = F.when(F.col("slot").isNull(), F.col("at") + F.col("size")).otherwise(
+        F.coalesce(F.get("begins", F.col("slot") + F.col("size")), length))
+    held = F.transform(F.slice("begins", F.col("slot") + 1, F.col("size")), lambda at: F.get("slots", at))
+    plain = F.size(F.filter(held, lambda s: ~s.startswith("<")))
+    known = (_windows(items.select("n", "words"), plain_sizes, slot_sizes, "n").join(items, "n")
+             .where(F.when(F.col("slot").isNull(), F.col("size") == F.col("plain_size"))
+                    .otherwise((F.col("size") == F.col("slot_size")) & (plain * 2 >= window)))
+             .select("hash", "n", length.alias("length"), F.col("at").alias("place"),
+                     end.alias("end"), F.col("slot").alias("asked"), "size"))
+    known = written(known, "item-windows")
     if known.count() <= BROADCAST_WINDOWS:
         known = F.broadcast(known)
 
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                        F.xxhash64(text_column).alias("text_hash")).where("text is not null")
-    seen = docs.select("id", "text_hash", codes(words(F.col("text"))).alias("codes"))
-    found = (seen.select("id", "text_hash",
-                         F.posexplode(_window_hashes(F.col("codes"), window)).alias("at", "hash"))
+    seen = docs.select("id", "text_hash", words(F.col("text")).alias("words"))
+    found = (_windows(seen, plain_sizes, slot_sizes, "id", "text_hash").drop("size")
              .join(known, "hash")
-             .groupBy("id", "text_hash", "n", (F.col("at") - F.col("place")).alias("start"))
-             .agg(F.collect_set("place").alias("places")))
+             .groupBy("id", "text_hash", "n", "length", (F.col("at") - F.col("place")).alias("start"))
+             .agg(F.collect_set(F.struct("place", "end", "size", "asked", F.col("slot").alias("told")))
+                  .alias("hits"))
+             .groupBy("id", "text_hash", "n", "length")
+             .agg(F.array_sort(F.collect_list(F.struct("start", "hits"))).alias("lines")))
+    apart = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: F.coalesce(
+        (F.get("lines", i)["start"] - F.get("lines", i - 1)["start"]) > 0, F.lit(True)))
+    found = found.withColumn("apart", apart)
+    found = found.select("id", "text_hash", "n", "length", F.explode(F.transform(
+        "apart", lambda i, k: F.slice("lines", i + 1, F.coalesce(
+            F.get("apart", k + 1), F.size("lines")) - i))).alias("lines"))
+    # The start with the most windows comes first, and says what fills a slot.
+    found = found.select("id", "text_hash", "n", "length", F.array_sort(F.transform(
+        "lines", lambda x: F.struct((-F.size(x["hits"])).alias("few"), x["start"].alias("start"),
+                                    x["hits"].alias("hits")))).alias("lines"))
+    hits = F.flatten(F.col("lines")["hits"])
     covered = F.array_distinct(F.flatten(F.transform(
-        "places", lambda p: F.sequence(p, p + (window - 1)))))
-    found = written(found.join(items, "n").withColumn("covered", covered)
-                    .withColumn("share", F.size("covered") / F.size("asked"))
+        hits, lambda h: F.sequence(h["place"], h["end"] - 1))))
+    found = written(found.select("id", "text_hash", "n", F.get("lines", F.lit(0))["start"].alias("start"),
+                                 (F.size(covered) / F.col("length")).alias("share"),
+                                 F.filter(hits, lambda h: h["asked"].isNotNull()).alias("hits"))
                     .where(F.col("share") >= min_share), "item-places")
 
     # Slot values come from the texts themselves, read again for these documents alone.
-    told = docs.select(F.col("id").alias("own"), "text_hash", "text")
-    rows = (found.join(told, (found.text_hash == told.text_hash) & found.id.eqNullSafe(told.own))
-            .select("id", found.text_hash, "item", "asked", "start", "covered", "share",
-                    words(F.col("text")).alias("told")))
-    slots = F.filter("covered", lambda p: template(F.get("asked", p)).startswith("<"))
-    pairs = F.transform(slots, lambda p: F.struct(
-        F.get("asked", p).alias("asked"), F.get("told", F.col("start") + p).alias("told")))
-    rows = rows.withColumn("slots", pairs).withColumn("pairs", F.array_distinct("slots"))
+    told = docs.select(F.col("id").alias("own"), F.col("text_hash").alias("own_hash"), "text")
+    rows = (found.join(told, (found.text_hash == told.own_hash) & found.id.eqNullSafe(told.own))
+            .select("id", "text_hash", "n", "start", "share", "hits", words(F.col("text")).alias("told_words")))
+    rows = _with_slots(rows, "told_words", "told_slots", "told_begins").join(
+        items.select("n", "item", "words", "begins"), "n")
+    rows = rows.select("id", "text_hash", "item", "start", "share", "hits",
+                       F.transform("hits", lambda h: h["asked"]).alias("places"),
+                       F.struct(_fillers(F.col("words"), F.col("begins")).alias("asked"),
+                                _fillers(F.col("told_words"), F.col("told_begins")).alias("told"))
+                       .alias("fillers"))
+    first = F.filter("hits", lambda h, i: F.array_position("places", h["asked"]) == i + 1)
+    # An array of one binds the fillers, which would else be worked out again for every slot.
+    filled = F.array_distinct(F.flatten(F.flatten(F.transform(F.array("fillers"), lambda by: F.transform(
+        first, lambda h: F.transform(F.sequence(F.lit(0), h["size"] - 1), lambda i: F.struct(
+            (h["asked"] + i).alias("place"), F.get(by["asked"], h["asked"] + i).alias("asked"),
+            F.get(by["told"], h["told"] + i).alias("told"))))))))
+    slots = F.filter(filled, lambda s: template(s["asked"]).startswith("<"))
+    rows = rows.withColumn("slots", slots).withColumn("pairs", F.array_distinct(F.transform(
+        "slots", lambda s: F.struct(s["asked"].alias("asked"), s["told"].alias("told")))))
     values = [F.size(F.array_distinct(F.col("pairs")[side])) for side in ("asked", "told")]
     slips = F.size("pairs") - F.least(*values)
     changed = F.size(F.filter("slots", lambda s: s["asked"] != s["told"]))
