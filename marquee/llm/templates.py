@@ -95,13 +95,13 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, window: int = 8,
     A document can hold several items, or one item at several places; each
     place is a row.
 
-    Items shorter than ``window`` words are not searched for. Null and empty
-    texts hold nothing. Rows equal in id and text count as one
+    Items shorter than ``window`` words match as a whole, by their words. Null
+    and empty texts hold nothing. Rows equal in id and text count as one
     document; repeated items are found once each. Other columns are ignored.
     """
     items = written(items.select(F.col(item_column).alias("item"),
                                  words(F.col(item_text_column)).alias("words"))
-                    .distinct().where(F.size("words") >= window)
+                    .distinct().where(F.size("words") > 0)
                     .withColumn("n", F.monotonically_increasing_id()), "items")
     length = F.size("words")
     items = written(_with_slots(items, "words", "slots", "begins")
