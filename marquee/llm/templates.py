@@ -45,8 +45,10 @@ def template(word: Column) -> Column:
 
 
 def _begins(slots: Column) -> Column:
-    """The places where slots begin."""
-    return F.transform(slots, lambda _, at: at)
+    """The places where slots begin; a run of names, or of numbers, is one slot."""
+    def goes_on(slot: Column, at: Column) -> Column:
+        return slot.isin("<name>", "<number>") & F.coalesce(F.get(slots, at - 1) == slot, F.lit(False))
+    return F.array_compact(F.transform(slots, lambda s, at: F.when(~goes_on(s, at), at)))
 
 
 def _with_slots(texts: DataFrame, words: str, slots: str, begins: str) -> DataFrame:
@@ -91,7 +93,8 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, window: int = 8,
     item would begin, the share of its words that lie in matching windows,
     and how many of its slots are filled otherwise, 0 for a plain copy. Windows
     match by their words in any capitals, or by their slots if at least
-    ``window`` / 2 of their words are no slots.
+    ``window`` / 2 of their words are no slots. Extra or missing words may
+    shift the windows by up to half the item's length from one to the next.
     A document can hold several items, or one item at several places; each
     place is a row.
 
@@ -135,8 +138,9 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, window: int = 8,
                   .alias("hits"))
              .groupBy("id", "text_hash", "n", "length")
              .agg(F.array_sort(F.collect_list(F.struct("start", "hits"))).alias("lines")))
+    # Starts near each other are one place, where words were added or left out.
     apart = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: F.coalesce(
-        (F.get("lines", i)["start"] - F.get("lines", i - 1)["start"]) > 0, F.lit(True)))
+        (F.get("lines", i)["start"] - F.get("lines", i - 1)["start"]) * 2 > F.col("length"), F.lit(True)))
     found = found.withColumn("apart", apart)
     found = found.select("id", "text_hash", "n", "length", F.explode(F.transform(
         "apart", lambda i, k: F.slice("lines", i + 1, F.coalesce(
