@@ -1,7 +1,8 @@
 """Licence notices in documents, by an exact set-similarity join.
 
-A text block (a line) matches a notice when it holds at least a given share
-of the notice's distinct words. Words are ranked by how many blocks of the
+A text block (a line, or a line with the words after it, as notices are often
+wrapped) matches a notice when it holds at least a given share of the notice's
+distinct words. Words are ranked by how many blocks of the
 whole corpus hold them. A block that reaches the share must hold one of the
 notice's rarest words, so only those words are joined on; the number of
 shared words still possible after that word then rules out most of the rest.
@@ -12,6 +13,8 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -92,30 +95,52 @@ def phrase_places(docs: DataFrame, phrases: Mapping[str, str] = PHRASES,
 def matching_blocks(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
                     threshold: float = 0.8, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
-    """(id, block, label, score) for every line that holds enough of a notice.
-
-    ``score`` is the share of the notice's distinct words that the line holds,
-    at least ``threshold``. Lines are numbered from 0. Null and empty texts
-    match nothing; repeated rows give repeated results.
+    """(id, row, block, label, score) for every block that holds enough of a notice.
+
+    Blocks are single lines, and lines with as many words after them as the
+    longest notice has. The latter count only where no line of theirs matches
+    the notice by itself, and may overlap. ``score`` is the share of the
+    notice's distinct words that the block holds, at least ``threshold``.
+    ``block`` is its first line, from 0. Null and empty texts match nothing;
+    repeated rows give repeated results.
     """
     sets = [(label, sorted(set(words_of(text)))) for label, text in notices]
     known = sorted({w for _, words in sets for w in words})
-    text = F.col(text_column)
-    lines = docs.select(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row"),
-                        F.posexplode(F.split(text, "\n")).alias("block", "line"))
-    # Words outside all notices can't count toward any; drop them at once.
-    held = F.array_intersect(F.split(lower_ascii(F.col("line")), GAP),
-                             F.array(*map(F.lit, known)))
-    least = min(math.ceil(threshold * len(words)) for _, words in sets)
-    blocks = written(lines.select("id", "row", "block", held.alias("held"))
-                     .where(F.size("held") >= least), "licence-lines")
+    needs = [math.ceil(threshold * len(words) - 1e-9) for _, words in sets]
+    longest = max(len(words_of(text)) for _, text in notices)
+
+    def held(words: Column) -> Column:
+        # Words outside all notices can't count toward any; drop them at once.
+        return F.array_intersect(words, F.array(*map(F.lit, known)))
+
+    def enough(words: Column) -> Column:
+        return reduce(or_, [F.size(F.array_intersect(words, F.array(*map(F.lit, notice)))) >= need
+                            for (_, notice), need in zip(sets, needs)])
+
+    # A text without enough of a notice's words has no block with enough of them.
+    texts = (docs.select(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row"),
+                         F.col(text_column).alias("text"))
+             .where(F.exists(F.array(held(F.split(lower_ascii(F.col("text")), GAP))), enough)))
+    lines = F.filter(F.transform(F.split("text", "\n"), lambda line, n: F.transform(
+        _word_array(line), lambda w: F.struct(n.alias("line"), w.alias("word")))),
+        lambda line: F.size(line) > 0)
+    texts = written(texts.select("id", "row", lines.alias("lines")), "licence-texts")
+
+    def blocks_at(line: Column, n: Column) -> Column:
+        after = F.slice(F.flatten(F.slice("lines", n + 2, longest)), 1, longest)
+        return F.array(*[F.struct(F.get(words, F.lit(0))["line"].alias("block"),
+                                  F.element_at(words, -1)["line"].alias("last"),
+                                  held(words["word"]).alias("held"))
+                         for words in (line, F.concat(line, after))])
+    blocks = texts.select("id", "row", F.inline(F.array_distinct(F.flatten(
+        F.transform("lines", blocks_at)))))
+    blocks = written(blocks.where(F.size("held") >= min(needs)), "licence-blocks")
     uses = dict(blocks.select(F.explode("held").alias("word")).groupBy("word").count()
                 .collect())                             # a row per word of the notices
     order = sorted(known, key=lambda w: (uses.get(w, 0), w))
     rank = {w: n for n, w in enumerate(order)}
     prefixes = []
-    for n, (label, words) in enumerate(sets):
-        need = math.ceil(threshold * len(words) - 1e-9)
+    for n, ((label, words), need) in enumerate(zip(sets, needs)):
         ranked = sorted(words, key=rank.get)
         for at, word in enumerate(ranked[: len(words) - need + 1]):
             prefixes.append((word, n, label, ranked, at, need))
@@ -126,7 +151,7 @@ def matching_blocks(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICE
     ranked = F.array_sort(F.transform("held", lambda w: F.struct(
         F.element_at(ranks, w).alias("rank"), w.alias("word"))))
     by_rank = F.transform(ranked, lambda x: x["word"]).alias("held")
-    found = (blocks.select("id", "row", "block", by_rank)
+    found = (blocks.select("id", "row", "block", "last", by_rank)
              .select("*", F.posexplode("held").alias("place", "word"))
              .join(prefix, "word")
              .where(F.size("held") >= F.col("need"))
@@ -135,6 +160,13 @@ def matching_blocks(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICE
                     >= F.col("need"))
              .withColumn("score", F.size(F.array_intersect("held", "words")) / F.size("words"))
              .where(F.size(F.array_intersect("held", "words")) >= F.col("need")))
-    return (found.groupBy("row", "block", "label")
+    found = written(found.select("id", "row", "block", "last", "notice", "label", "score"),
+                    "licence-matches")
+    lines = found.where("block = last").select(F.col("row").alias("own"), F.col("block").alias("line"),
+                                               F.col("notice").alias("same"))
+    inside = ((F.col("row") == F.col("own")) & (F.col("notice") == F.col("same"))
+              & F.col("line").between(F.col("block"), F.col("last")))
+    wrapped = found.where("block < last").join(lines, inside, "left_anti")
+    return (found.where("block = last").unionByName(wrapped).groupBy("row", "block", "label")
             .agg(F.first("id").alias("id"), F.max("score").alias("score"))
             .select(F.col("id").alias(id_column), "row", "block", "label", "score"))
