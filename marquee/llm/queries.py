@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import (embeddings, language_model, licences, packing, secrets, sharding, simhash,
-                         templates, toxicity, urls)
+from marquee.llm import (clustering, embeddings, language_model, licences, neighbours, packing,
+                         secrets, sharding, simhash, templates, toxicity, urls)
 from marquee.sources.tables import read_table
 
 SITE_RULES = (urls.site_rule("com", "/", "allow"),
@@ -116,3 +116,17 @@ def embedding_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     links = embeddings.link_embeddings(read_table(spark, tables_dir, "embeddings"))
     return links.select("vec_id", "n_links", F.col("component").alias("component_id"),
                         (F.col("vec_id") == F.col("component")).alias("kept"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings in 40 clusters, the same on every run and cluster size."""
+    found = clustering.cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        clustering.digest(F.col("centroid")).alias("centroid_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest other embeddings of every fiftieth id."""
+    near = neighbours.nearest_vectors(read_table(spark, tables_dir, "embeddings"),
+                                      F.col("vec_id") % 50 == 0)
+    return near.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
