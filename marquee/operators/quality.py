@@ -30,12 +30,12 @@ def invalid_reason() -> Column:
 def classify_staged_rows(staged: DataFrame) -> DataFrame:
     """Staged rows with a ``reason`` column.
 
-    The last valid seq per key comes from a hash aggregation whose partial
-    step collapses repeated keys; the join back is on the full key, and
-    adaptive execution splits any key that still dominates a partition.
+    Only keys with several valid rows are joined back. They are few as a
+    rule, so that Spark broadcasts them and the staged rows stay in place.
     """
     last = (valid_rating_rows(staged).groupBy(*KEY)
-            .agg(F.max("seq").alias("_last_seq")))
+            .agg(F.max("seq").alias("_last_seq"), F.count(F.lit(1)).alias("_n"))
+            .where("_n > 1").drop("_n"))
     joined = staged.join(last, KEY, "left")
     reason = F.coalesce(invalid_reason(),
                         F.when(F.col("seq") < F.col("_last_seq"), "superseded"),
@@ -43,21 +43,16 @@ def classify_staged_rows(staged: DataFrame) -> DataFrame:
     return joined.withColumn("reason", reason).drop("_last_seq")
 
 
-def reason_counts(staged: DataFrame) -> DataFrame:
+def reason_counts(staged: DataFrame, not_kept: DataFrame) -> DataFrame:
     """Per batch and reason, the number of staged rows, zeros included.
 
-    No join is needed: invalid rows are counted per batch directly, and a
-    key with n valid rows contributes one kept row and n - 1 superseded.
+    ``not_kept`` holds the classified rows that a load leaves out; all others are kept.
     """
-    reason = invalid_reason()
-    invalid = (staged.groupBy("batch")
-               .agg(*[F.count(F.when(reason == r, 1)).alias(r)
-                      for r in STAGED_REASONS[:4]]))
-    valid = (valid_rating_rows(staged).groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n"))
-             .groupBy("batch")
-             .agg(F.sum(F.col("_n") - 1).alias("superseded"),
-                  F.count(F.lit(1)).alias("kept")))
-    wide = invalid.join(valid, "batch", "left").select(
-        "batch", *[F.coalesce(F.col(r), F.lit(0)).cast("long").alias(r)
-                   for r in STAGED_REASONS])
+    dropped = STAGED_REASONS[:-1]
+    counts = not_kept.groupBy("batch").agg(*[
+        F.count(F.when(F.col("reason") == r, 1)).alias(r) for r in dropped])
+    every = staged.groupBy("batch").agg(F.count(F.lit(1)).alias("kept"))
+    wide = every.join(counts, "batch", "left").select("batch", "kept", *[
+        F.coalesce(r, F.lit(0)).cast("long").alias(r) for r in dropped])
+    wide = wide.withColumn("kept", F.expr(f"kept - ({' + '.join(dropped)})"))
     return wide.unpivot("batch", STAGED_REASONS, "reason", "rows")

@@ -15,6 +15,8 @@ planned lazily with the rest.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,16 +73,19 @@ def replace_catalogued(movies: DataFrame, catalogued_rows: DataFrame) -> DataFra
 
 
 def additive_step(movies: DataFrame, batch_ratings: DataFrame, catalogue: DataFrame,
-                  m: float = DEFAULT_PRIOR_WEIGHT, unique: bool = False) -> DataFrame:
+                  m: float = DEFAULT_PRIOR_WEIGHT, unique: bool = False,
+                  hold: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
     """The movie table after one additive batch.
 
     ``movies`` is the current table, reduced here to one row per movieId
     unless ``unique`` says it already is (as every table a step writes);
     ``batch_ratings`` the batch's valid ratings; ``catalogue`` the batch's
-    catalogue (movieId, title, genre).
+    catalogue (movieId, title, genre). ``hold`` is given each table that the
+    step reads twice, and may keep it in memory.
     """
-    s = (movies if unique else stored_movies(movies)).select(*MOVIE_COLUMNS)
-    scored = score_totals(accumulate(s, movie_totals(batch_ratings)), m)
+    s = hold((movies if unique else stored_movies(movies)).select(*MOVIE_COLUMNS))
+    catalogue = hold(catalogue)
+    scored = score_totals(hold(accumulate(s, movie_totals(batch_ratings))), m)
     catalogued = (catalogue.select("movieId", "title", "genre")
                   .join(scored, "movieId", "left")
                   .select(*MOVIE_COLUMNS))

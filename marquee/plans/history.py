@@ -131,7 +131,7 @@ FROM t FULL OUTER JOIN src ON t.userId = src.userId AND t.movieId = src.movieId
 def upsert_all_ratings(target: DataFrame, staged: DataFrame) -> DataFrame:
     """The ratings table after upserting every staged batch in order."""
     combined = last_per_key(valid_batch_ratings(staged), RATING_KEY, "batch", ["rating"])
-    return upsert_rating_rows(target, combined)
+    return upsert_rating_rows(target, combined, check_unique=False)     # reduced just above
 
 
 def upsert_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:

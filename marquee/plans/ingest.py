@@ -171,8 +171,8 @@ SELECT line_id, title FROM q WHERE status NOT IN ('blank', 'header', 'short')
 """
 
 
-def write_cleaned(parsed: DataFrame, out_dir: str, record_columns: list[str]) -> None:
-    """Write accepted records and quarantined lines in one pass.
+def write_cleaned(parsed: DataFrame, out_dir: str, record_columns: list[str]) -> DataFrame:
+    """Write accepted records and quarantined lines in one pass; return what was written.
 
     Rows land under ``status=ok`` (records) or ``status=<reason>``
     (quarantine, keeping the raw line, its file and line number); blank and
@@ -184,11 +184,7 @@ def write_cleaned(parsed: DataFrame, out_dir: str, record_columns: list[str]) ->
         *[F.when(rejected, F.col(c)).alias(c) for c in ("file", "line_no", "line")],
         "status")
     out.write.mode("errorifexists").partitionBy("status").parquet(out_dir)
-
-
-def read_accepted(spark: SparkSession, out_dir: str, record_columns: list[str]) -> DataFrame:
-    return (spark.read.parquet(out_dir).where(F.col("status") == "ok")
-            .select(*record_columns))
+    return parsed.sparkSession.read.schema(out.schema).parquet(out_dir)
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -202,14 +198,14 @@ MOVIE_RECORD_COLUMNS = ["line_id", "batch", "movieId", "title", "genre"]
 
 def clean_rating_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Clean raw rating lines into ``out_dir``; return the accepted records."""
-    write_cleaned(cleaning.parse_rating_lines(lines), out_dir, RATING_RECORD_COLUMNS)
-    return read_accepted(spark, out_dir, RATING_RECORD_COLUMNS)
+    written = write_cleaned(cleaning.parse_rating_lines(lines), out_dir, RATING_RECORD_COLUMNS)
+    return written.where(F.col("status") == "ok").select(*RATING_RECORD_COLUMNS)
 
 
 def clean_movie_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Clean raw catalogue lines into ``out_dir``; return the accepted records."""
-    write_cleaned(cleaning.parse_movie_lines(lines), out_dir, MOVIE_RECORD_COLUMNS)
-    return read_accepted(spark, out_dir, MOVIE_RECORD_COLUMNS)
+    written = write_cleaned(cleaning.parse_movie_lines(lines), out_dir, MOVIE_RECORD_COLUMNS)
+    return written.where(F.col("status") == "ok").select(*MOVIE_RECORD_COLUMNS)
 
 
 def clean_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.batches import valid_batch_ratings
 from marquee.session import checkpoint_root
 from marquee.sources import tables
 
@@ -80,3 +81,27 @@ def rating_baseline_biases(spark: SparkSession, tables_dir: str,
     movie_rows = movies.join(n_movie, "movieId").select(
         F.lit("movie").alias("kind"), F.col("movieId").alias("id"), "bias", "n")
     return user_rows.unionByName(movie_rows).withColumn("mu", F.lit(mu))
+
+
+def prediction_errors(ratings: DataFrame, users: DataFrame, movies: DataFrame, mu: float) -> DataFrame:
+    """Per batch, how far ratings lie from mu + b_user + b_movie; unknown biases count as 0.
+
+    ``n_known`` counts the ratings whose user and movie the fit has both seen,
+    and ``base_rmse`` is the error of predicting mu for all.
+    """
+    by_user = users.select("userId", F.col("bias").alias("b_user"))
+    by_movie = movies.select("movieId", F.col("bias").alias("b_movie"))
+    joined = ratings.join(by_user, "userId", "left").join(by_movie, "movieId", "left")
+    off = F.col("rating") - F.lit(mu)
+    error = off - F.coalesce("b_user", F.lit(0.0)) - F.coalesce("b_movie", F.lit(0.0))
+    return joined.groupBy("batch").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.col("b_user") + F.col("b_movie")).alias("n_known"),
+        F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(F.abs(error)).alias("mae"),
+        F.sqrt(F.avg(off * off)).alias("base_rmse"))
+
+
+def bias_prediction_error(spark: SparkSession, tables_dir: str,
+                          reg: float = BIAS_REGULARISATION) -> DataFrame:
+    """How well biases fitted on the stored ratings predict each later batch."""
+    fit = fit_baseline_biases(tables.rating_state(spark, tables_dir), reg)
+    return prediction_errors(valid_batch_ratings(tables.staged_ratings(spark, tables_dir)), *fit)

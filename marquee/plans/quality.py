@@ -12,15 +12,24 @@ from pyspark.sql import functions as F
 
 from marquee.operators.batches import (batch_catalogue, stored_movies, valid_batch_ratings,
                                        valid_rating_rows)
-from marquee.operators.quality import reason_counts
+from marquee.operators.quality import classify_staged_rows, reason_counts
 from marquee.plans.sql_common import (BATCH_CATALOGUE_CTE, STORED_MOVIES_CTE,
                                       VALID_BATCH_RATINGS_CTE)
+from marquee.session import fresh_work_dir
 from marquee.sources import tables
 
 
-def validate_staged_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per staged batch, rows kept and rows rejected or superseded, by reason."""
-    return reason_counts(tables.staged_ratings(spark, tables_dir))
+def validate_staged_ratings(spark: SparkSession, tables_dir: str,
+                            quarantine_dir: str | None = None) -> DataFrame:
+    """Per staged batch, rows kept and rows rejected or superseded, by reason.
+
+    The rows not kept are written to ``quarantine_dir``, each with its reason.
+    """
+    staged = tables.staged_ratings(spark, tables_dir)
+    folder = quarantine_dir or fresh_work_dir(spark, "validation")
+    not_kept = classify_staged_rows(staged).where(F.col("reason") != "kept")
+    not_kept.write.mode("errorifexists").parquet(folder)
+    return reason_counts(staged, spark.read.schema(not_kept.schema).parquet(folder))
 
 
 VALIDATE_STAGED_RATINGS_SQL = """

@@ -55,17 +55,24 @@ def load_batches(store: TableStore, staged: DataFrame, catalogue_rows: DataFrame
                  mode: str = "additive", m: float = DEFAULT_PRIOR_WEIGHT,
                  cached: bool = False, use_udf: bool = False,
                  quarantine_dir: str | None = None, batches: list[int] | None = None,
-                 note: str | None = None) -> DataFrame:
+                 note: str | None = None, ratings: str = "once") -> DataFrame:
     """Apply every staged batch not yet committed, in order; return the movie table.
 
     ``batches`` limits the load to the given batch numbers (default: every
     batch present); ``note`` is kept with each batch's commit. Rows without a
-    batch number are an error. ``cached`` holds the batch's ratings and catalogue in
-    memory while both tables are written and releases them after the
-    commit; it changes the time taken, never a result.
+    batch number are an error. ``cached`` holds the stored table, the catalogue
+    and the running totals in memory while a batch's tables are written; it
+    changes the time taken, never a result.
+
+    ``ratings`` says when the ratings table takes the batches: all at ``once``
+    before the movie table changes, with ``each`` batch, or ``never``, for
+    jobs that only need the movie table. Recompute mode scores from the
+    ratings table and always upserts each batch.
     """
     if mode not in MODES:
         raise ValueError(f"unknown mode {mode!r}")
+    if ratings not in ("once", "each", "never"):
+        raise ValueError(f"unknown ratings option {ratings!r}")
     for df in (staged, catalogue_rows):
         if df.where(F.col("batch").isNull()).take(1):
             raise ValueError("every row to load needs a batch number")
@@ -77,21 +84,12 @@ def load_batches(store: TableStore, staged: DataFrame, catalogue_rows: DataFrame
     if not todo:
         return store.read(MOVIES)
     pending = F.col("batch").isin(todo)
-    if cached:
-        # Each batch is deduplicated once into memory and released after
-        # its commit, instead of being written partitioned by batch.
-        if quarantine_dir is not None:
-            write_concurrently([(invalid_staged_rows(staged.where(pending)),
-                                 quarantine_dir, ())])
-        ratings_all = valid_batch_ratings(staged.where(pending))
-        catalogue_all = batch_catalogue(catalogue_rows.where(pending))
-    else:
-        ratings_all, catalogue_all = prepare_batches(
-            store, staged.where(pending), catalogue_rows.where(pending), quarantine_dir)
+    ratings_all, catalogue_all = prepare_batches(
+        store, staged.where(pending), catalogue_rows.where(pending), quarantine_dir)
     # Tables a step wrote hold one row per movie; an adopted or restored
     # table may not, so the first step reduces it.
-    unique = store.latest().note not in ("adopt", "restore", "create")
-    if mode != "recompute":
+    unique = store.written_by_load(MOVIES)
+    if mode != "recompute" and ratings == "once":
         # These modes never read the ratings table, so it takes all batches at
         # once. It is committed first: a load that stops later repeats an upsert
         # that changes nothing, and no batch's ratings are missing.
@@ -103,21 +101,28 @@ def load_batches(store: TableStore, staged: DataFrame, catalogue_rows: DataFrame
         spark.sparkContext.setJobDescription(f"load batch {b} ({mode})")
         r_b = one_batch(ratings_all, b).select("userId", "movieId", "rating")
         k_b = one_batch(catalogue_all, b).select("movieId", "title", "genre")
-        held = [r_b.persist(StorageLevel.MEMORY_AND_DISK),
-                k_b.persist(StorageLevel.MEMORY_AND_DISK)] if cached else []
+        held: list[DataFrame] = []
+
+        def hold(df: DataFrame) -> DataFrame:
+            if cached:
+                held.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+            return df
+
         try:
-            movies = store.read(MOVIES)
+            movies, upserted = store.read(MOVIES), None
+            if mode == "recompute" or ratings == "each":
+                upserted = upsert_ratings(store.read(RATINGS), r_b, check_unique=False)
             if mode == "additive":
-                new_movies = steps.additive_step(movies, r_b, k_b, m, unique)
+                new_movies = steps.additive_step(movies, r_b, k_b, m, unique, hold)
             elif mode == "batch":
                 new_movies = steps.batch_mode_step(movies, r_b, k_b, m, use_udf)
             else:
                 # Scores come from the ratings as written, so the upsert runs once.
-                store.commit(ratings=upsert_ratings(store.read(RATINGS), r_b, check_unique=False),
-                             note="ratings")
+                store.commit(ratings=upserted, note="ratings")
+                upserted = None
                 new_movies = steps.recompute_scores(
                     steps.recompute_catalogue(movies, k_b, unique), store.read(RATINGS), m)
-            store.commit(new_movies, batch=b, note=note)
+            store.commit(new_movies, upserted, batch=b, note=note)
         finally:
             for table in held:
                 table.unpersist()
@@ -152,43 +157,47 @@ def prepare_batches(store: TableStore, staged: DataFrame, catalogue_rows: DataFr
 
 def start_store(spark: SparkSession, tables_dir: str, purpose: str,
                 with_movies: bool = True) -> TableStore:
-    """A new store whose current tables are the stored tables of the folder.
-
-    The stored Parquet tables are adopted where they are, without a copy.
-    """
+    """A new store whose current tables are the stored tables of the folder."""
     store = TableStore(spark, fresh_work_dir(spark, purpose))
+    adopt_tables(store, tables_dir, with_movies)
+    return store
+
+
+def adopt_tables(store: TableStore, tables_dir: str, with_movies: bool = True) -> None:
+    """Make the folder's stored Parquet tables the store's, where they are, without a copy."""
     store.commit(tables.table_path(tables_dir, tables.MOVIE_STATE) if with_movies else None,
                  tables.table_path(tables_dir, tables.RATING_STATE), batch=0, note="adopt")
-    return store
 
 
-def _refresh(spark: SparkSession, tables_dir: str, mode: str, cached: bool = False,
-             m: float = DEFAULT_PRIOR_WEIGHT) -> tuple[TableStore, DataFrame]:
+def refreshed(spark: SparkSession, tables_dir: str, mode: str, cached: bool = False,
+              m: float = DEFAULT_PRIOR_WEIGHT, ratings: str = "once"
+              ) -> tuple[TableStore, DataFrame]:
+    """A new store with all staged batches applied to the stored tables, and its movie table."""
     store = start_store(spark, tables_dir, f"refresh-{mode}", with_movies=mode != "batch")
     movies = load_batches(store, tables.staged_ratings(spark, tables_dir),
                           tables.catalogue_rows(spark, tables_dir), mode, m, cached,
-                          quarantine_dir=f"{store.root}/quarantine")
+                          quarantine_dir=f"{store.root}/quarantine", ratings=ratings)
     return store, movies
 
 
 def refresh_additive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the staged batches additively to the stored tables."""
-    return _refresh(spark, tables_dir, "additive")[1]
+    return refreshed(spark, tables_dir, "additive")[1]
 
 
 def refresh_cached(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The additive refresh with each batch's inputs held in memory."""
-    return _refresh(spark, tables_dir, "additive", cached=True)[1]
+    """The additive refresh with what each batch reads twice held in memory."""
+    return refreshed(spark, tables_dir, "additive", cached=True)[1]
 
 
 def refresh_batch_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the staged batches scoring each alone, without history."""
-    return _refresh(spark, tables_dir, "batch")[1]
+    return refreshed(spark, tables_dir, "batch")[1]
 
 
 def refresh_recompute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay-safe refresh: scores come from the whole upserted ratings table."""
-    return _refresh(spark, tables_dir, "recompute")[1]
+    return refreshed(spark, tables_dir, "recompute")[1]
 
 
 def rerun_from_saved(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -250,7 +259,7 @@ def prior_history(spark: SparkSession, tables_dir: str,
     recomputed from the movie table as it stood before b and b's ratings,
     as one plan over all batches.
     """
-    store, _ = _refresh(spark, tables_dir, "additive", m=m)
+    store, _ = refreshed(spark, tables_dir, "additive", m=m, ratings="never")
     return priors_from_versions(store, tables.staged_ratings(spark, tables_dir),
                                 tables.catalogue_rows(spark, tables_dir))
 
@@ -258,14 +267,8 @@ def prior_history(spark: SparkSession, tables_dir: str,
 def priors_from_versions(store: TableStore, staged: DataFrame, catalogue_rows: DataFrame
                          ) -> DataFrame:
     spark = store.spark
-    commits = (spark.read.parquet(store.commits_path)
-               .where(F.col("batch").isNotNull()).orderBy("step").collect())
-    before: dict[int, str] = {}
-    previous = None
-    for c in commits:
-        if c.batch and previous is not None and c.batch not in before:
-            before[c.batch] = previous
-        previous = c.movies
+    versions = list(store.after_batches().items())
+    before = {b: start.movies for (_, start), (b, _) in zip(versions, versions[1:])}
     ratings_all = valid_batch_ratings(staged)
     catalogue_all = batch_catalogue(catalogue_rows)
     parts = []
@@ -288,7 +291,7 @@ def priors_from_versions(store: TableStore, staged: DataFrame, catalogue_rows: D
 def movie_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per movie of the refreshed table: votes, mean, score, and its ranks by
     score and by popularity (ties share a rank; nulls get none)."""
-    movies = refresh_additive(spark, tables_dir).select(
+    movies = refreshed(spark, tables_dir, "additive", ratings="never")[1].select(
         "movieId", "title", "vote_count", "vote_average", "weighted_rating")
     ranked = rank_descending(movies, "weighted_rating", "score_rank")
     ranked = rank_descending(ranked, "vote_count", "popularity_rank")
@@ -301,8 +304,9 @@ def compare_refresh_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
     def part(df: DataFrame, prefix: str) -> DataFrame:
         return df.select("movieId", F.col("vote_count").alias(f"{prefix}_count"),
                          F.col("weighted_rating").alias(f"{prefix}_score"))
-    additive = part(refresh_additive(spark, tables_dir), "additive")
-    batch = part(refresh_batch_mode(spark, tables_dir), "batch")
+    # Only recompute mode reads the ratings table.
+    additive = part(refreshed(spark, tables_dir, "additive", ratings="never")[1], "additive")
+    batch = part(refreshed(spark, tables_dir, "batch", ratings="never")[1], "batch")
     recompute = part(refresh_recompute(spark, tables_dir), "recompute")
     return (additive.join(batch, "movieId", "full").join(recompute, "movieId", "full")
             .where(F.col("movieId").isNotNull())
@@ -310,23 +314,28 @@ def compare_refresh_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "batch_score", "recompute_count", "recompute_score"))
 
 
-def run_refresh(spark: SparkSession, tables_dir: str,
-                m: float = DEFAULT_PRIOR_WEIGHT) -> DataFrame:
+def run_refresh(spark: SparkSession, tables_dir: str, m: float = DEFAULT_PRIOR_WEIGHT,
+                store_root: str | None = None) -> DataFrame:
     """The whole load: raw rating and catalogue text to refreshed tables.
 
     Raw lines are cleaned (rejects quarantined), the accepted records
     become the staged batches, and the batches are applied additively.
+    With ``store_root`` the tables live there: the first run starts them from
+    the stored tables, and a later one, such as a restart after a failure,
+    cleans and applies only the batches that are not in them yet.
     """
-    store = start_store(spark, tables_dir, "run-refresh")
-    staged = clean_rating_lines(spark, tables.rating_lines(spark, tables_dir),
-                                f"{store.root}/staged_ratings").select(
+    store = TableStore(spark, store_root) if store_root else start_store(
+        spark, tables_dir, "run-refresh")
+    if store.latest() is None:
+        adopt_tables(store, tables_dir)
+    work, new = f"{store.root}/staging/{uuid.uuid4().hex[:12]}", F.col("batch") > store.last_batch()
+    staged = clean_rating_lines(spark, tables.rating_lines(spark, tables_dir).where(new),
+                                f"{work}/ratings").select(
         F.col("line_id").alias("seq"), "batch", "userId", "movieId", "rating", "ts")
-    catalogue = clean_movie_lines(spark, tables.movie_lines(spark, tables_dir),
-                                  f"{store.root}/staged_movies").select(
+    catalogue = clean_movie_lines(spark, tables.movie_lines(spark, tables_dir).where(new),
+                                  f"{work}/movies").select(
         F.col("line_id").alias("row_id"), "batch", "movieId", "title", "genre")
-    return load_batches(store, staged, catalogue, "additive", m,
-                        quarantine_dir=f"{store.root}/quarantine")
-
+    return load_batches(store, staged, catalogue, "additive", m, quarantine_dir=f"{work}/quarantine")
 
 
 # Reference SQL of the refresh jobs. The load is sequential, so the SQL

@@ -127,6 +127,28 @@ class TableStore:
                           & (F.col("note") != "ratings")).orderBy(F.col("step").desc()).first())
         return None if row is None else row["note"]
 
+    def written_by_load(self, table: str) -> bool:
+        """Whether a load step wrote the table's current version, not an adoption or restore.
+
+        Later commits that keep the version don't change the answer.
+        """
+        commits = self._commits()
+        first = None if commits is None or not self.exists(table) else (
+            commits.where(F.col(table) == self.path(table)).orderBy("step").first())
+        return first is not None and bool(first.batch)
+
+    def after_batches(self) -> dict[int, Commit]:
+        """The tables right after each batch, in order, since they were last set; 0 is the start."""
+        commits = self._commits()
+        versions: dict[int, Commit] = {}
+        for row in [] if commits is None else commits.orderBy("step").collect():
+            commit = Commit(**row.asDict())
+            if commit.batch:
+                versions.setdefault(commit.batch, commit)
+            elif not versions or versions[0].movies != commit.movies:
+                versions = {0: commit}
+        return versions
+
     def path(self, table: str) -> str | None:
         commit = self.latest()
         return None if commit is None else getattr(commit, table)

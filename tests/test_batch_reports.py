@@ -53,3 +53,17 @@ def test_validation_counts_cover_every_row(spark, mid_dir):
     assert counts["rows"].sum() == staged.count()
     assert set(counts["reason"]) == {"null_user", "null_movie", "null_rating",
                                      "nan_rating", "superseded", "kept"}
+
+
+def test_validation_quarantines_rows_with_their_reason(spark, tmp_path):
+    # Made-up staged rows, one for each reason.
+    rows = [(1, 1, None, 1, 3.0), (2, 1, 1, None, 3.0), (3, 1, 1, 1, None), (4, 1, 1, 1, float("nan")),
+            (5, 1, 1, 1, 2.0), (6, 1, 1, 1, 4.0), (7, 2, 1, 1, 9.0)]
+    spark.createDataFrame([(*r, None) for r in rows], "seq long, batch int, userId long, movieId long, "
+                          "rating double, ts timestamp").write.parquet(f"{tmp_path}/staged_ratings.parquet")
+    counts = quality.validate_staged_ratings(spark, str(tmp_path), f"{tmp_path}/quarantine").collect()
+    reasons = ["null_user", "null_movie", "null_rating", "nan_rating", "superseded"]
+    assert {(r.batch, r.reason): r.rows for r in counts} == (
+        {(1, r): 1 for r in [*reasons, "kept"]} | {(2, r): 0 for r in reasons} | {(2, "kept"): 1})
+    held = spark.read.parquet(f"{tmp_path}/quarantine").orderBy("seq").collect()
+    assert [(r.seq, r.reason) for r in held] == list(zip(range(1, 6), reasons))

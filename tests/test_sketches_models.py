@@ -73,3 +73,22 @@ def test_biases_skip_nan_ratings(spark):
     users, movies, mu = models.fit_baseline_biases(ratings)
     assert mu == pytest.approx(3.0)
     assert users.count() == 2 and movies.count() == 2
+
+
+def test_prediction_errors_equal_an_exact_solve(spark, small_dir):
+    users, movies, mu = _exact_biases(pd.read_parquet(f"{small_dir}/rating_state.parquet"),
+                                      models.BIAS_REGULARISATION)
+    staged = pd.read_parquet(f"{small_dir}/staged_ratings.parquet").dropna(
+        subset=["userId", "movieId", "rating"]).sort_values("seq")
+    staged = staged.drop_duplicates(["batch", "userId", "movieId"], keep="last")
+    off = staged.rating - mu
+    error = off - staged.userId.map(users).fillna(0) - staged.movieId.map(movies).fillna(0)
+    known = staged.userId.isin(users) & staged.movieId.isin(movies)
+    got = {r.batch: r for r in models.bias_prediction_error(spark, small_dir).collect()}
+    assert set(got) == set(staged.batch)
+    for batch, r in got.items():
+        own = staged.batch == batch
+        assert (r.n, r.n_known) == (own.sum(), known[own].sum())
+        assert r.rmse == pytest.approx((error[own] ** 2).mean() ** 0.5, abs=1e-4)
+        assert r.mae == pytest.approx(error[own].abs().mean(), abs=1e-4)
+        assert r.base_rmse == pytest.approx((off[own] ** 2).mean() ** 0.5)
