@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from marquee.functions.scoring import (DEFAULT_PRIOR_WEIGHT, weighted_rating_float32_udf,
                                        weighted_rating_from_mean)
 from marquee.operators.batches import batch_catalogue, batch_movie_totals, valid_batch_ratings
+from marquee.operators.cleaning import parse_movie_lines
 from marquee.operators.upserts import last_per_key
+from marquee.plans.ingest import PARSED_MOVIE_LINES_CTE
 from marquee.plans.sql_common import BATCH_CATALOGUE_CTE, VALID_BATCH_RATINGS_CTE
 from marquee.plans.stored import movie_genres
 from marquee.sources import tables
@@ -255,6 +257,11 @@ def utc_month(ts_col: str = "ts"):
     return F.trunc(F.date_from_unix_date(days), "month")
 
 
+def utc_year(ts_col: str = "ts"):
+    """The UTC calendar year of an instant, whatever the session's time zone."""
+    return F.year(utc_month(ts_col))
+
+
 def monthly_movie_ratings(rows: DataFrame) -> DataFrame:
     """Per (movieId, month): count and sum of ratings with a time."""
     return (rows.where(F.col("ts").isNotNull())
@@ -306,8 +313,7 @@ def genre_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     genre its latest catalogue listing names.
     """
     r = _batch_ratings(spark, tables_dir).where(F.col("ts").isNotNull())
-    year = F.year(F.date_from_unix_date(
-        F.floor(F.unix_seconds("ts") / F.lit(86400)).cast("int")))
+    year = utc_year("ts")
     per_movie = (r.groupBy("movieId", year.alias("year"))
                  .agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_sum")))
     genres = latest_movie_genres(tables.catalogue_rows(spark, tables_dir))
@@ -363,3 +369,39 @@ SELECT r.batch, count(*) AS ratings,
 FROM r LEFT JOIN k ON r.batch = k.batch AND r.movieId = k.movieId
 GROUP BY r.batch
 """
+
+
+def rating_ages(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Ratings, movies rated and mean rating by a movie's age in years when rated.
+
+    ``movies`` holds one row per movie, whose title ends with its year, as in
+    "Name (1999)"; others are left out. Ratings are first reduced to a row per
+    movie and year.
+    """
+    per_year = (ratings.where(F.col("ts").isNotNull())
+                .groupBy("movieId", utc_year("ts").alias("year"))
+                .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total")))
+    released = F.regexp_extract("title", r"\((\d{4})\)$", 1)
+    dated = movies.select("movieId", F.when(released != "", released).cast("int").alias("released"))
+    return (per_year.join(dated.where(F.col("released").isNotNull()), "movieId")
+            .groupBy((F.col("year") - F.col("released")).alias("age"))
+            .agg(F.sum("n").alias("n_ratings"), F.count(F.lit(1)).alias("n_movies"),
+                 (F.sum("total") / F.sum("n")).alias("avg_rating")))
+
+
+def ratings_by_movie_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much, and how highly, movies are rated as they grow older."""
+    listed = parse_movie_lines(tables.movie_lines(spark, tables_dir)).where(F.col("status") == "ok")
+    return rating_ages(_batch_ratings(spark, tables_dir),
+                       last_per_key(listed, ["movieId"], "line_id", ["title"]))
+
+
+RATINGS_BY_MOVIE_AGE_SQL = f"""
+WITH {VALID_BATCH_RATINGS_CTE},{PARSED_MOVIE_LINES_CTE},
+titles AS (SELECT movieId, arg_max(title, line_id) AS title FROM q WHERE status = 'ok' GROUP BY movieId),
+dated AS (SELECT movieId, CAST(regexp_extract(title, '\\(([0-9]{{4}})\\)$', 1) AS INTEGER) AS released
+          FROM titles WHERE regexp_matches(title, '\\([0-9]{{4}}\\)$'))
+SELECT CAST(year(ts AT TIME ZONE 'UTC') - released AS INTEGER) AS age, count(*) AS n_ratings,
+       count(DISTINCT r.movieId) AS n_movies, avg(rating) AS avg_rating
+FROM r JOIN dated ON r.movieId = dated.movieId WHERE ts IS NOT NULL GROUP BY 1
+"""

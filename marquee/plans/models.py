@@ -17,7 +17,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.batches import valid_batch_ratings
+from marquee.operators.batches import stored_movies, valid_batch_ratings
+from marquee.plans.sql_common import STORED_MOVIES_CTE, VALID_BATCH_RATINGS_CTE
 from marquee.session import checkpoint_root
 from marquee.sources import tables
 
@@ -105,3 +106,60 @@ def bias_prediction_error(spark: SparkSession, tables_dir: str,
     """How well biases fitted on the stored ratings predict each later batch."""
     fit = fit_baseline_biases(tables.rating_state(spark, tables_dir), reg)
     return prediction_errors(valid_batch_ratings(tables.staged_ratings(spark, tables_dir)), *fit)
+
+
+def errors_by_prior_weight(movies: DataFrame, ratings: DataFrame, weights: tuple[int, ...]) -> DataFrame:
+    """Per batch and weight m, how well weighted ratings from earlier votes predict its ratings.
+
+    ``movies`` holds one row per movie with the totals before the first batch.
+    Ratings are reduced to their number, sum and sum of squares per batch and
+    movie, which give the squared error of any prediction for the movie.
+    """
+    held = ratings.groupBy("batch", "movieId").agg(
+        F.count("rating").alias("n"), F.sum("rating").alias("total"),
+        F.sum(F.col("rating") * F.col("rating")).alias("squares"))
+    batches = [r[0] for r in held.select("batch").distinct().collect()]
+    start = movies.select(F.lit(None).cast("int").alias("batch"), "movieId",
+                          F.coalesce("vote_count", F.lit(0)).cast("long").alias("n"),
+                          F.coalesce("vote_sum", F.lit(0.0)).alias("total"))
+    # Each batch's votes count toward all later ones.
+    later = F.filter(F.array(*map(F.lit, batches)).cast("array<int>"),
+                     lambda b: F.col("batch").isNull() | (b > F.col("batch")))
+    before = (start.unionByName(held.select("batch", "movieId", "n", "total"))
+              .select(F.explode(later).alias("batch"), "movieId", "n", "total")
+              .groupBy("batch", "movieId").agg(F.sum("n").alias("votes"), F.sum("total").alias("vote_sum")))
+    priors = before.where("votes > 0").groupBy("batch").agg(
+        F.avg(F.col("vote_sum") / F.col("votes")).alias("prior"))
+    votes, vote_sum = F.coalesce("votes", F.lit(0)), F.coalesce("vote_sum", F.lit(0.0))
+    guess = F.when(votes > 0, (vote_sum + F.col("m") * F.col("prior")) / (votes + F.col("m"))
+                   ).otherwise(F.col("prior"))
+    rows = (held.join(before, ["batch", "movieId"], "left").join(priors, "batch", "left")
+            .withColumn("m", F.explode(F.array(*map(F.lit, weights)))).withColumn("guess", guess))
+    error = F.col("squares") - 2 * F.col("guess") * F.col("total") + F.col("n") * F.col("guess") ** 2
+    return rows.groupBy("batch", "m").agg(F.sum("n").alias("n"), F.sum(error).alias("error")).select(
+        "batch", "m", "n", F.sqrt(F.greatest(F.col("error"), F.lit(0.0)) / F.col("n")).alias("rmse"))
+
+
+def prior_weight_error(spark: SparkSession, tables_dir: str,
+                       weights: tuple[int, ...] = (1, 10, 100, 1000, 10000)) -> DataFrame:
+    """The error of several smoothing weights on each staged batch, to choose one."""
+    return errors_by_prior_weight(stored_movies(tables.movie_state(spark, tables_dir)),
+                                  valid_batch_ratings(tables.staged_ratings(spark, tables_dir)), weights)
+
+
+PRIOR_WEIGHT_ERROR_SQL = f"""
+WITH {VALID_BATCH_RATINGS_CTE},{STORED_MOVIES_CTE},
+b AS (SELECT DISTINCT batch FROM r),
+votes AS (SELECT 0 AS batch, movieId, coalesce(vote_count, 0) AS n, coalesce(vote_sum, 0) AS total FROM s
+          UNION ALL SELECT batch, movieId, count(*), sum(rating) FROM r GROUP BY batch, movieId),
+before AS (SELECT b.batch, movieId, sum(n) AS n, sum(total) AS total
+           FROM b JOIN votes ON votes.batch < b.batch GROUP BY b.batch, movieId HAVING sum(n) > 0),
+c AS (SELECT batch, avg(total / n) AS c FROM before GROUP BY batch),
+guesses AS (
+  SELECT r.batch, w.m, r.rating,
+         CASE WHEN x.n IS NULL THEN c.c ELSE (x.total + w.m * c.c) / (x.n + w.m) END AS guess
+  FROM r CROSS JOIN (VALUES (1), (10), (100), (1000), (10000)) AS w(m)
+  LEFT JOIN c ON c.batch = r.batch
+  LEFT JOIN before x ON x.batch = r.batch AND x.movieId = r.movieId)
+SELECT batch, m, count(*) AS n, sqrt(avg((rating - guess) ** 2)) AS rmse FROM guesses GROUP BY batch, m
+"""

@@ -7,7 +7,7 @@ from marquee.plans import batch_stats, quality
 BATCH_JOBS = ["vote_totals", "vote_averages", "prior_from_averages", "score_batch",
               "weighted_rating_udf", "rating_histogram", "join_catalogue_left",
               "orphan_ratings", "late_ratings", "rater_activity", "ratings_over_time",
-              "genre_trends", "catalogue_coverage"]
+              "genre_trends", "catalogue_coverage", "ratings_by_movie_age"]
 QUALITY_JOBS = ["validate_staged_ratings", "duplicate_rating_keys", "unrated_movies",
                 "stale_catalogue_movies", "catalogue_changes"]
 

@@ -92,3 +92,9 @@ def test_prediction_errors_equal_an_exact_solve(spark, small_dir):
         assert r.rmse == pytest.approx((error[own] ** 2).mean() ** 0.5, abs=1e-4)
         assert r.mae == pytest.approx(error[own].abs().mean(), abs=1e-4)
         assert r.base_rmse == pytest.approx((off[own] ** 2).mean() ** 0.5)
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_prior_weight_errors_match_sql(spark, matches_sql, request, which):
+    d = request.getfixturevalue(which)
+    matches_sql(models.prior_weight_error(spark, d), models.PRIOR_WEIGHT_ERROR_SQL, d)
