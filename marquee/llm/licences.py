@@ -29,24 +29,31 @@ GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache",
            "cc by": "cc-by", "mit license": "mit"}
 
-# Sentences by which texts state their licence, with the label each stands for.
+# Sentences by which texts state their licence: the label each stands for, the words
+# in a row that tell it from the sentences of other licences, and the sentence.
 NOTICES = (
-    ("gpl", "This work is licensed under the GNU General Public License, version 3."),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under "
-            "the terms of the GNU General Public License"),
-    ("apache", "Licensed under the Apache License, Version 2.0."),
-    ("mit", "Released under the MIT License."),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of "
-            "this software and associated documentation files"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International "
-              "License."),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, "
-            "are permitted provided that the following conditions are met"),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
-    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose "
-            "with or without fee is hereby granted"),
-    ("rights-reserved", "Copyright. All rights reserved."),
+    ("gpl", "gnu general public license",
+     "This work is licensed under the GNU General Public License, version 3."),
+    ("gpl", "gnu general public license",
+     "This program is free software: you can redistribute it and/or modify it under "
+     "the terms of the GNU General Public License"),
+    ("apache", "apache license", "Licensed under the Apache License, Version 2.0."),
+    ("mit", "mit license", "Released under the MIT License."),
+    ("mit", "this software and associated documentation files",
+     "Permission is hereby granted, free of charge, to any person obtaining a copy of "
+     "this software and associated documentation files"),
+    ("cc-by", "creative commons attribution 4",
+     "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("cc-by-nc", "cc by nc", "Licensed under CC BY-NC 4.0."),
+    ("bsd", "source and binary forms",
+     "Redistribution and use in source and binary forms, with or without modification, "
+     "are permitted provided that the following conditions are met"),
+    ("mpl", "mozilla public license",
+     "This Source Code Form is subject to the terms of the Mozilla Public License"),
+    ("isc", "with or without fee",
+     "Permission to use, copy, modify, and/or distribute this software for any purpose "
+     "with or without fee is hereby granted"),
+    ("rights-reserved", "all rights reserved", "Copyright. All rights reserved."),
 )
 
 
@@ -92,7 +99,7 @@ def phrase_places(docs: DataFrame, phrases: Mapping[str, str] = PHRASES,
                        .alias("places"))
 
 
-def matching_blocks(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
+def matching_blocks(docs: DataFrame, notices: Sequence[tuple[str, str, str]] = NOTICES,
                     threshold: float = 0.8, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
     """(id, row, block, label, score) for every block that holds enough of a notice.
@@ -100,14 +107,16 @@ def matching_blocks(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICE
     Blocks are single lines, and lines with as many words after them as the
     longest notice has. The latter count only where no line of theirs matches
     the notice by itself, and may overlap. ``score`` is the share of the
-    notice's distinct words that the block holds, at least ``threshold``.
-    ``block`` is its first line, from 0. Null and empty texts match nothing;
+    notice's distinct words that the block holds, at least ``threshold``. Licences
+    word their notices alike, so the block must also hold the notice's own words
+    in a row. ``block`` is its first line, from 0. Null and empty texts match nothing;
     repeated rows give repeated results.
     """
-    sets = [(label, sorted(set(words_of(text)))) for label, text in notices]
+    sets = [(label, sorted(set(words_of(text)))) for label, _, text in notices]
+    marks = list(dict.fromkeys(mark for _, mark, _ in notices))
     known = sorted({w for _, words in sets for w in words})
     needs = [math.ceil(threshold * len(words) - 1e-9) for _, words in sets]
-    longest = max(len(words_of(text)) for _, text in notices)
+    longest = max(len(words_of(text)) for _, _, text in notices)
 
     def held(words: Column) -> Column:
         # Words outside all notices can't count toward any; drop them at once.
@@ -126,15 +135,19 @@ def matching_blocks(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICE
         lambda line: F.size(line) > 0)
     texts = written(texts.select("id", "row", lines.alias("lines")), "licence-texts")
 
+    def marked(words: Column) -> Column:
+        text = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+        return F.filter(F.array(*map(F.lit, marks)), lambda m: F.contains(text, F.concat(F.lit(" "), m, F.lit(" "))))
+
     def blocks_at(line: Column, n: Column) -> Column:
         after = F.slice(F.flatten(F.slice("lines", n + 2, longest)), 1, longest)
         return F.array(*[F.struct(F.get(words, F.lit(0))["line"].alias("block"),
                                   F.element_at(words, -1)["line"].alias("last"),
-                                  held(words["word"]).alias("held"))
+                                  held(words["word"]).alias("held"), marked(words["word"]).alias("marks"))
                          for words in (line, F.concat(line, after))])
     blocks = texts.select("id", "row", F.inline(F.array_distinct(F.flatten(
         F.transform("lines", blocks_at)))))
-    blocks = written(blocks.where(F.size("held") >= min(needs)), "licence-blocks")
+    blocks = written(blocks.where((F.size("held") >= min(needs)) & (F.size("marks") > 0)), "licence-blocks")
     uses = dict(blocks.select(F.explode("held").alias("word")).groupBy("word").count()
                 .collect())                             # a row per word of the notices
     order = sorted(known, key=lambda w: (uses.get(w, 0), w))
@@ -143,18 +156,18 @@ def matching_blocks(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICE
     for n, ((label, words), need) in enumerate(zip(sets, needs)):
         ranked = sorted(words, key=rank.get)
         for at, word in enumerate(ranked[: len(words) - need + 1]):
-            prefixes.append((word, n, label, ranked, at, need))
+            prefixes.append((word, n, label, notices[n][1], ranked, at, need))
     spark = docs.sparkSession
     prefix = F.broadcast(spark.createDataFrame(          # a few rows per notice
-        prefixes, "word string, notice int, label string, words array<string>, at int, need int"))
+        prefixes, "word string, notice int, label string, mark string, words array<string>, at int, need int"))
     ranks = F.create_map(*[F.lit(x) for w in order for x in (w, rank[w])])
     ranked = F.array_sort(F.transform("held", lambda w: F.struct(
         F.element_at(ranks, w).alias("rank"), w.alias("word"))))
     by_rank = F.transform(ranked, lambda x: x["word"]).alias("held")
-    found = (blocks.select("id", "row", "block", "last", by_rank)
+    found = (blocks.select("id", "row", "block", "last", "marks", by_rank)
              .select("*", F.posexplode("held").alias("place", "word"))
              .join(prefix, "word")
-             .where(F.size("held") >= F.col("need"))
+             .where((F.size("held") >= F.col("need")) & F.array_contains("marks", F.col("mark")))
               .where(F.least("at", "place") + F.least(F.size("words") - F.col("at"),
                                                      F.size("held") - F.col("place"))
                     >= F.col("need"))
