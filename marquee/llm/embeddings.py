@@ -9,6 +9,7 @@ of the shard, and the beam is widened until they agree.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +22,8 @@ from marquee.llm.shared import connected_components, written
 LINKS = 12                  # links of a vector per layer; twice that in the lowest
 BEAM = 48                   # vectors kept in a search, at first
 TOGETHER = 256              # queries or insertions worked on at once
-AUDITED = 200               # look-ups per pair of shards that are checked
+AUDITED = 200               # look-ups per pair of shards that are checked, at first
+TRUE_LINKS = 50             # true links that make a check telling
 RECALL = 0.99               # share of the true links that they must find
 
 
@@ -38,10 +40,16 @@ def _pairs(rows: np.ndarray, near: np.ndarray, seen: np.ndarray) -> tuple[np.nda
 
 
 class NearGraph:
-    """A hierarchical navigable small-world graph over unit vectors."""
+    """A hierarchical navigable small-world graph over unit vectors.
 
-    def __init__(self, vectors: np.ndarray, seed: int = 1):
+    ``saved`` is what ``save`` gave for a graph over the same vectors.
+    """
+
+    def __init__(self, vectors: np.ndarray, seed: int = 1, saved: bytes | None = None):
         self.vectors = vectors.astype("f4")
+        if saved is not None:
+            self.links, self.entry = pickle.loads(saved)
+            return
         n = len(vectors)
         chance = np.random.default_rng(seed).random(n)
         self.levels = np.minimum(-np.log(1 - chance) / np.log(LINKS), 5).astype(int)
@@ -52,6 +60,9 @@ class NearGraph:
         for start in range(0, n, TOGETHER):
             self._insert(order[start:start + TOGETHER], start > 0)
 
+    def save(self) -> bytes:
+        return pickle.dumps((self.links, self.entry))
+
     def _insert(self, new: np.ndarray, some: bool) -> None:
         queries = self.vectors[new]
         starts = np.repeat(self.entry[None], len(new), 0)
@@ -173,22 +184,40 @@ def exact_pairs(queries: np.ndarray, vectors: np.ndarray, rows: np.ndarray, near
     return rows[ok], near[ok]
 
 
-def look_up(queries: np.ndarray, vectors: np.ndarray, least: float
+def _audit(queries: np.ndarray, vectors: np.ndarray, least: float, same: bool
+           ) -> tuple[np.ndarray, int]:
+    """Some queries, and how many links to other vectors comparing with all of them finds.
+
+    More are drawn while they hold few links, up to a tenth of all queries.
+    """
+    order = np.random.default_rng(1).permutation(len(queries))[:max(AUDITED, len(queries) // 10)]
+    truth = end = 0
+    while end < len(order) and truth < TRUE_LINKS:
+        some, end = order[end:end + AUDITED], end + AUDITED
+        truth += int((queries[some] @ vectors.T >= least).sum()) - same * len(some)
+    return order[:end], truth
+
+
+def look_up(graph: NearGraph, queries: np.ndarray, vectors: np.ndarray, least: float, same: bool
             ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs (query, vector) within ``least``, a few hundred queries at a time.
 
     The beam doubles until sampled queries find 99% of what comparing them
     with every vector finds. A beam as wide as the shard is such a comparison.
+    With ``same`` the queries are the vectors, and matches with themselves are
+    returned but don't count in the sample.
     """
-    graph, width = NearGraph(vectors), BEAM
-    sample = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
-    truth = int((queries[sample] @ vectors.T >= least).sum())
+    width = BEAM
+    sample, truth = _audit(queries, vectors, least, same)
 
     def search(some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         rows, near = graph.within(queries[some].astype("f4"), least - 1e-5, width)
         return exact_pairs(queries[some], vectors, rows, near, least)
 
-    while width < len(vectors) and len(search(sample)[0]) < RECALL * truth:
+    def links(rows: np.ndarray, near: np.ndarray) -> int:
+        return int((sample[rows] != near).sum()) if same else len(rows)
+
+    while width < len(vectors) and links(*search(sample)) < RECALL * truth:
         width *= 2
     for start in range(0, len(queries), TOGETHER):
         some = np.arange(start, min(start + TOGETHER, len(queries)))
@@ -214,7 +243,8 @@ def _searched(frame: pd.DataFrame, least: float) -> pd.DataFrame:
         links = np.zeros(len(own), np.int64)
         # Places of both shards, each with the first place it is connected to.
         root = np.arange(len(own) + (0 if same else len(ids)))
-        for a, b in look_up(queries, vectors, least):
+        graph = NearGraph(vectors, saved=row.graph)
+        for a, b in look_up(graph, queries, vectors, least, same):
             if same:
                 a, b = a[a != b], b[a != b]
             np.add.at(links, a, copies[b])
@@ -261,19 +291,22 @@ def link_embeddings(vectors: DataFrame, least: float = 0.93, shard_rows: int = 1
 
     def pack(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("id")
+        vectors = np.stack(frame["vector"].to_numpy()).astype("f4")
+        unit = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
         return pd.DataFrame({
             "label": [str(frame["label"].iloc[0])], "dims": [len(frame["vector"].iloc[0])],
             "shard": [frame["shard"].iloc[0]], "ids": [frame["id"].to_numpy("<i8").tobytes()],
             "copies": [frame["copies"].to_numpy("<i8").tobytes()],
-            "vectors": [np.stack(frame["vector"].to_numpy()).astype("f4").tobytes()]})
+            "vectors": [vectors.tobytes()], "graph": [NearGraph(unit).save()]})
 
     packed = written(dealt.groupBy("label", "dims", "shard").applyInPandas(
-        pack, "label string, dims int, shard long, ids binary, copies binary, vectors binary"),
+        pack, "label string, dims int, shard long, ids binary, copies binary, vectors binary, graph binary"),
         "vector-shards")
-    left, right = (packed.select("label", "dims", *[F.col(c).alias(f"{c}{n}") for c in
+    left, right = (packed.select("label", "dims", "graph", *[F.col(c).alias(f"{c}{n}") for c in
                                                     ("shard", "ids", "copies", "vectors")])
                    for n in (1, 2))
-    pairs = left.join(right, ["label", "dims"])
+    # Each shard's graph is built once, above, and travels with the shard that is searched.
+    pairs = left.drop("graph").join(right, ["label", "dims"])
     pairs = pairs.repartition("label", "dims", "shard1", "shard2")
     found = written(pairs.mapInPandas(lambda frames: (_searched(f, least) for f in frames),
                                       "id long, links long, root long"), "vector-links")
