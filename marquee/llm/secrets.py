@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.shared import written
+from marquee.llm.shared import same_text, small, written
 
 # Each known form: its name, pattern, and the least length of the group given.
 FORMS = (
@@ -181,7 +181,11 @@ def find_secrets(docs: DataFrame, threshold: float = 0.5, id_column: str = "doc_
 
 def redact_secrets(docs: DataFrame, mark: str = "[secret]", id_column: str = "doc_id",
                    text_column: str = "text", **options) -> DataFrame:
-    """``docs`` with ``mark`` in place of every secret; spans that overlap become one."""
+    """``docs`` with ``mark`` in place of every secret; spans that overlap become one.
+
+    Every row stays, repeated ones and those with null ids as well; null and
+    empty texts are unchanged.
+    """
     found = find_secrets(docs, id_column=id_column, text_column=text_column, **options)
     gaps = F.aggregate("spans", F.array().cast("array<struct<start:int,end:int>>"), lambda done, s: (
         F.when(F.get(done, F.size(done) - 1)["end"] > s["start"],
@@ -190,13 +194,11 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]", id_column: str = "do
                    F.greatest(F.get(done, F.size(done) - 1)["end"], s["end"]).alias("end")))))
         .otherwise(F.concat(done, F.array(F.struct(s["start"].alias("start"),
                                                    s["end"].alias("end")))))))
-    found = (found.where(F.size("spans") > 0).dropDuplicates([id_column, "text_hash"])
-             .select(F.col(id_column).alias("__id"), F.col("text_hash").alias("__hash"),
-                     F.reverse(gaps).alias("__gaps")))
-    same = ((F.xxhash64(docs[text_column]) == F.col("__hash"))
-            & docs[id_column].eqNullSafe(F.col("__id")))
+    found = small(found.where(F.size("spans") > 0).dropDuplicates([id_column, "text_hash"])
+                  .select(F.col(id_column).alias("own_id"), F.col("text_hash").alias("own_hash"),
+                          F.reverse(gaps).alias("__gaps")), "texts-with-secrets")
     cleared = F.aggregate("__gaps", F.col(text_column), lambda text, s: F.overlay(
         text, F.lit(mark), s["start"] + 1, s["end"] - s["start"]))
-    return (docs.join(found, same, "left")
+    return (docs.join(found, same_text(docs, found, id_column, text_column), "left")
             .withColumn(text_column, F.when(F.col("__gaps").isNull(), F.col(text_column))
                         .otherwise(cleared)).select(*docs.columns))

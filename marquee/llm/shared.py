@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.session import fresh_work_dir
 
+BROADCAST_ROWS = 500_000    # at one or two hundred bytes each
+
 
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written as Parquet to the cluster's shared folder, and read back.
@@ -19,18 +21,28 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def without(docs: DataFrame, rejected: DataFrame, id_column: str = "doc_id",
-            text_column: str = "text") -> DataFrame:
-    """``docs`` without the rows whose id and ``text_hash`` are in ``rejected``.
+def small(df: DataFrame, purpose: str) -> DataFrame:
+    """``df``, written; marked for broadcast if every task can hold its rows.
 
-    Null ids match null ids. Only ids and hashes of the rejected rows move,
-    and Spark broadcasts them if they are few.
+    A join with few of many texts then leaves the texts where they lie. With
+    more than ``BROADCAST_ROWS`` rows Spark shuffles both sides instead.
     """
-    rejected = rejected.select(F.col(id_column).alias("__id"),
-                               F.col("text_hash").alias("__hash")).distinct()
-    same = ((F.xxhash64(docs[text_column]) == F.col("__hash"))
-            & docs[id_column].eqNullSafe(F.col("__id")))
-    return docs.join(rejected, same, "left_anti")
+    df = written(df, purpose)
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+def same_text(docs: DataFrame, found: DataFrame, id_column: str, text_column: str) -> Column:
+    """Whether a row of ``docs`` has the ``own_id`` and ``own_hash`` of ``found``; null ids match."""
+    return ((F.xxhash64(docs[text_column]) == found["own_hash"])
+            & docs[id_column].eqNullSafe(found["own_id"]))
+
+
+def without(docs: DataFrame, rejected: DataFrame, id_column: str = "doc_id",
+            text_column: str = "text") -> DataFrame:
+    """``docs`` without the rows whose id and ``text_hash`` are in ``rejected``."""
+    rejected = small(rejected.select(F.col(id_column).alias("own_id"),
+                                     F.col("text_hash").alias("own_hash")).distinct(), "rejected")
+    return docs.join(rejected, same_text(docs, rejected, id_column, text_column), "left_anti")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

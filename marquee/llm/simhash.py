@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from marquee.llm.shared import connected_components, written
+from marquee.llm.shared import connected_components, small, written
 
 SEED = 42
 
@@ -166,6 +166,8 @@ def drop_near_copies(docs: DataFrame, shingle: int = 5, distance: int = 3,
     groups = fingerprint_groups(best, distance)
     best = (best.join(groups, "fp", "left")
             .groupBy(F.coalesce("root", "fp")).agg(F.min("row").alias("row")))
-    kept = best.select(F.col("row.col4").alias("__kept"))
-    rows = rows.withColumn("__kept", F.col("__row.col4"))
-    return rows.join(kept, "__kept", "left_semi").select(*docs.columns)
+    numbers = rows.select(F.col("__row.col4").alias("dropped"))
+    dropped = small(numbers.join(best.select(F.col("row.col4").alias("dropped")), "dropped", "left_anti"),
+                    "near-copies")
+    return (rows.join(dropped, F.col("__row.col4") == F.col("dropped"), "left_anti")
+            .select(*docs.columns))

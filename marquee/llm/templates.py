@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.shared import written
+from marquee.llm.shared import same_text, small, written
 
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -26,6 +26,9 @@ UNITS = ("mm", "cm", "m", "km", "inch", "inches", "ft", "feet", "foot", "yard",
 # One slot in so many may hold a value that doesn't fit the others, such as a typing error.
 SLIP_SHARE = 5
 
+# Words of the shortest item that is also found with other values.
+SHORT_TEMPLATE = 5
+
 # Windows held in memory by every task, at about 100 bytes each.
 BROADCAST_WINDOWS = 2_000_000
 
@@ -98,7 +101,8 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, window: int = 8,
     A document can hold several items, or one item at several places; each
     place is a row.
 
-    Items shorter than ``window`` words match as a whole, by their words. Null
+    Items shorter than ``window`` words match as a whole, by their words or, from
+    ``SHORT_TEMPLATE`` words on, by their slots if two fifths are no slots. Null
     and empty texts hold nothing. Rows equal in id and text count as one
     document; repeated items are found once each. Other columns are ignored.
     """
@@ -109,7 +113,7 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, window: int = 8,
     length = F.size("words")
     items = written(_with_slots(items, "words", "slots", "begins")
                     .withColumn("plain_size", F.least(length, F.lit(window)))
-                    .withColumn("slot_size", F.when(length >= window, F.least(
+                    .withColumn("slot_size", F.when(length >= SHORT_TEMPLATE, F.least(
                         F.size("begins"), F.lit(window)))), "item-slots")
     plain_sizes, slot_sizes = ([r[0] for r in items.select(c).distinct().dropna().collect()]
                                for c in ("plain_size", "slot_size"))     # ``window`` rows at most
@@ -119,9 +123,10 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, window: int = 8,
         F.coalesce(F.get("begins", F.col("slot") + F.col("size")), length))
     held = F.transform(F.slice("begins", F.col("slot") + 1, F.col("size")), lambda at: F.get("slots", at))
     plain = F.size(F.filter(held, lambda s: ~s.startswith("<")))
+    least_plain = F.when(length >= window, F.lit(window / 2)).otherwise(F.greatest(F.lit(2), length * 0.4))
     known = (_windows(items.select("n", "words"), plain_sizes, slot_sizes, "n").join(items, "n")
              .where(F.when(F.col("slot").isNull(), F.col("size") == F.col("plain_size"))
-                    .otherwise((F.col("size") == F.col("slot_size")) & (plain * 2 >= window)))
+                    .otherwise((F.col("size") == F.col("slot_size")) & (plain >= least_plain)))
              .select("hash", "n", length.alias("length"), F.col("at").alias("place"),
                      end.alias("end"), F.col("slot").alias("asked"), "size"))
     known = written(known, "item-windows")
@@ -158,8 +163,10 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, window: int = 8,
                     .where(F.col("share") >= min_share), "item-places")
 
     # Slot values come from the texts themselves, read again for these documents alone.
-    told = docs.select(F.col("id").alias("own"), F.col("text_hash").alias("own_hash"), "text")
-    rows = (found.join(told, (found.text_hash == told.own_hash) & found.id.eqNullSafe(told.own))
+    keys = small(found.select(F.col("id").alias("own_id"), F.col("text_hash").alias("own_hash"))
+                 .distinct(), "texts-with-items")
+    told = docs.join(keys, same_text(docs, keys, "id", "text")).select("own_id", "own_hash", "text")
+    rows = (found.join(told, (found.text_hash == told.own_hash) & found.id.eqNullSafe(told.own_id))
             .select("id", "text_hash", "n", "start", "share", "hits", words(F.col("text")).alias("told_words")))
     rows = _with_slots(rows, "told_words", "told_slots", "told_begins").join(
         items.select("n", "item", "words", "begins"), "n")
