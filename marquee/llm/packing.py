@@ -25,7 +25,7 @@ from marquee.llm.shared import written
 PIECES = ("id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long, part int")
 FAN_IN = 16                 # workers whose unfinished sequences are put together at a time
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000      # kept by a worker process, also while it works on other stages
 
 # The vocabulary spells bytes as characters: those without a visible one follow from 256.
 BYTE_LETTERS = dict(zip((*range(33), *range(127, 161), 173), range(256, 324)))
