@@ -55,8 +55,12 @@ def accumulate(stored: DataFrame, new_totals: DataFrame) -> DataFrame:
 
 
 def prior_of(totals: DataFrame):
-    """The prior as a scalar subquery: mean vote_average of movies with votes."""
-    return totals.agg(F.avg("vote_average")).scalar()
+    """The prior as a scalar subquery: mean vote_average of movies with votes.
+
+    The last digits of a mean depend on the order in which tasks add up. They
+    are rounded away, so that equal tables give equal scores on every run.
+    """
+    return totals.agg(F.round(F.avg("vote_average"), 12)).scalar()
 
 
 def score_totals(totals: DataFrame, m: float = DEFAULT_PRIOR_WEIGHT) -> DataFrame:
