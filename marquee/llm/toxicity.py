@@ -1,172 +1,188 @@
 """Toxicity scores from the labelled texts most like a document.
 
-Texts become TF-IDF vectors over the words, and beginnings of words, that
-separate the labels best. The labelled examples nearest by cosine vote on a
-document, near ones more. An index finds exactly those examples: for every
-term it holds the weights block by block with each block's largest one,
-which bounds the cosine of a whole block, so most blocks are never looked at.
+Texts become TF-IDF vectors over all words that separate the labels better than
+chance, however rare; clear ones weigh more. The labelled examples nearest by
+cosine vote on a document, near ones more. An inverted index finds exactly those
+examples: each word lists its examples in blocks, with the block's largest
+weight. These bound the cosines of a whole block, so that blocks without a near
+example are never looked at.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.shared import written
 
 WORDS = re.compile(r"[^\W\d_]+")
-BEGINNINGS = (5, 7)         # letters of a word's beginnings that are terms of their own
 BLOCK = 64                  # examples per block of the index
-CACHED_WORDS = 1_000_000
+BY_CHANCE = 3.84            # a log-likelihood ratio that one word in twenty reaches by chance
 
 
-def terms_of(word: str) -> list[str]:
-    """A word, and its beginnings with a mark that no word has."""
-    return [word, *(word[:n] + "-" for n in BEGINNINGS if len(word) > n)]
+def word_counts(text: str | None) -> Counter:
+    return Counter(WORDS.findall((text or "").lower()))
 
 
-class TermNumbers(dict):
-    """The numbers of each word's terms in a vocabulary, worked out once per word."""
+def clearness(ones: np.ndarray, zeros: np.ndarray, all_ones: int, all_zeros: int) -> np.ndarray:
+    """How clearly each word separates the labels: the log-likelihood ratio of its examples.
 
-    def __init__(self, vocabulary: list[str]):
-        super().__init__()
-        self.numbers = {term: n for n, term in enumerate(vocabulary)}
+    A word held by as large a share of one label's examples as of the other's has 0.
+    """
+    held, share = ones + zeros, all_ones / (all_ones + all_zeros)
+    parts = [np.where(n > 0, n * np.log(np.maximum(n, 1) / (held * p)), 0)
+             for n, p in ((ones, share), (zeros, 1 - share))]
+    return np.maximum(2 * (parts[0] + parts[1]), 0)
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        found = (self.numbers.get(t) for t in terms_of(word))
-        self[word] = found = tuple(n for n in found if n is not None)
-        return found
 
-    def counts(self, text: str | None) -> list[int]:
-        """Term number and count in turn, in order of the numbers."""
-        words = WORDS.findall((text or "").lower())
-        hits = Counter(chain.from_iterable(map(self.__getitem__, words)))
-        return [x for item in sorted(hits.items()) for x in item]
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All whole numbers from each start up to its end, in a row."""
+    sizes = ends - starts
+    return np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
 
 
 class ExampleIndex:
-    """Labelled vectors in blocks, with exact nearest-neighbour votes."""
-
-    def __init__(self, examples: list[list[int]], labels: list[int], idf: np.ndarray,
-                 nearest: int, length_weight: float):
-        self.idf, self.nearest, self.length_weight = idf, nearest, length_weight
-        vectors = np.array([self.vector(e) for e in examples])
-        # Examples led by the same term lie together, so that blocks have tight bounds.
-        order = np.lexsort((vectors.max(1), vectors.argmax(1)))
-        self.weights = np.ascontiguousarray(vectors[order].T)       # a row per term
-        self.labels = np.array(labels, float)[order]
-        self.order = order
-        starts = np.arange(0, len(order), BLOCK)
-        self.largest = np.maximum.reduceat(self.weights, starts, axis=1)
-        self.levels = self.calibrate()
-
-    def vector(self, counts: list[int]) -> np.ndarray:
-        """Unit length; a constant last part keeps how much the terms weigh together."""
-        v = np.zeros(len(self.idf) + 1)
-        at = np.array(counts[::2], int)
-        v[at] = (1 + np.log(np.array(counts[1::2], float))) * self.idf[at]
-        v[-1] = self.length_weight
-        return v / np.linalg.norm(v)
-
-    def neighbours(self, v: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the k nearest examples; equal ones by place."""
-        terms = np.flatnonzero(v)
-        bounds = v[terms] @ self.largest[terms] + 1e-9
-        blocks = np.argsort(-bounds, kind="stable")
-
-        def look(blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            at = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-            at = at[at < len(self.labels)]
-            return at, np.round(v[terms] @ self.weights[np.ix_(terms, at)], 9)
-
-        first = -(-k // BLOCK) + 1
-        at, cosines = look(blocks[:first])
-        least = np.partition(cosines, -k)[-k] if len(at) >= k else -1
-        more = blocks[first:][bounds[blocks[first:]] >= least]
-        if len(more):
-            others = look(more)
-            at, cosines = np.append(at, others[0]), np.append(cosines, others[1])
-        best = np.lexsort((at, -cosines))[:k]
-        return at[best], cosines[best]
+    """Labelled vectors as lists by word and block, with exact nearest-neighbour votes.
+
+    Made from ``counts[i]`` times the word ``words[i]`` in the example
+    ``owners[i]``, where owners never fall, each example's label, and each
+    word's value.
+    """
+
+    def __init__(self, owners: np.ndarray, words: np.ndarray, counts: np.ndarray,
+                 labels: np.ndarray, values: np.ndarray, nearest: int):
+        self.values, self.nearest = values, nearest
+        self.texts = np.searchsorted(owners, np.arange(len(labels) + 1)), words, counts
+        self.held = np.bincount(words, minlength=len(values))
+        weights = (1 + np.log(counts)) * values[words]
+        used = weights > 0
+        owners, words, weights = owners[used], words[used], weights[used]
+        weights = weights / np.sqrt(np.bincount(owners, weights**2, len(labels)))[owners]
+        # Examples led by the same word lie together, so that blocks have tight bounds.
+        leader = np.full(len(labels), -1)
+        rising = np.argsort(weights, kind="stable")
+        leader[owners[rising]] = words[rising]
+        self.order = np.argsort(leader, kind="stable")
+        place = np.empty(len(labels), np.int32)
+        place[self.order] = np.arange(len(labels))
+        self.labels = labels[self.order].astype(float)
+        by_word = np.lexsort((place[owners], words))
+        self.places, self.weights = place[owners][by_word], weights[by_word]
+        # A list is what one word has in one block.
+        blocks = -(-len(labels) // BLOCK)
+        key = words[by_word].astype(np.int64) * blocks + self.places // BLOCK
+        starts = np.flatnonzero(np.diff(key, prepend=-1))
+        self.starts = np.append(starts, len(key))
+        self.blocks = key[starts] % blocks
+        self.largest = np.maximum.reduceat(self.weights, starts) if len(starts) else self.weights
+        self.lists = np.searchsorted(key[starts] // blocks, np.arange(len(values) + 1))
+
+    def vector(self, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The weights of a text's words, of unit length together; all 0 if none has a value."""
+        weights = (1 + np.log(counts)) * self.values[words]
+        return weights / (np.linalg.norm(weights) or 1)
+
+    def neighbours(self, words: np.ndarray, weights: np.ndarray, k: int
+                   ) -> tuple[np.ndarray, np.ndarray]:
+        """Places and cosines of the k nearest examples that share a word; equal ones by place."""
+        lists = _ranges(self.lists[words], self.lists[words + 1])
+        weights = np.repeat(weights, self.lists[words + 1] - self.lists[words])
+        blocks = self.blocks[lists]
+        bounds = np.bincount(blocks, weights * self.largest[lists], -(-len(self.labels) // BLOCK))
+
+        def cosines(chosen: np.ndarray) -> np.ndarray:
+            used = chosen[blocks]
+            starts, ends = self.starts[lists[used]], self.starts[lists[used] + 1]
+            at = _ranges(starts, ends)
+            parts = np.repeat(weights[used], ends - starts) * self.weights[at]
+            return np.round(np.bincount(self.places[at], parts, len(self.labels)), 9)
+
+        first = np.zeros(len(bounds), bool)
+        first[np.argsort(-bounds, kind="stable")[:-(-k // BLOCK) + 2]] = True
+        found = cosines(first)
+        least = np.partition(found, -k)[-k] if len(found) > k else 0
+        more = ~first & (bounds + 1e-8 >= least)
+        if more.any():
+            found += cosines(more)
+            least = np.partition(found, -k)[-k] if len(found) > k else 0
+        at = np.flatnonzero((found >= least) & (found > 0))
+        best = at[np.argsort(-found[at], kind="stable")[:k]]
+        return best, found[best]
 
     def vote(self, at: np.ndarray, cosines: np.ndarray) -> float:
+        """The share of label 1 among the neighbours, by nearness.
+
+        Average examples at a cosine of 0 stand in for those that are missing.
+        """
         weights = 1 / (1.02 - np.minimum(cosines, 1))
-        return float(weights @ self.labels[at] / weights.sum())
-
-    def calibrate(self) -> list[tuple[float, float]]:
-        """(vote, share of label 1) steps, never falling, from votes without an example's own."""
-        votes, seen = [], {}
-        for place in range(len(self.labels)):
-            v = self.weights[:, place]
-            key = v.tobytes()
-            if key not in seen:
-                seen[key] = self.neighbours(v, self.nearest + 1)
-            at, cosines = seen[key]
-            own = at != place
-            own[-1] &= own.sum() <= self.nearest
-            votes.append(self.vote(at[own], cosines[own]) if own.any() else 0.0)
-        steps: list[list[float]] = []                       # vote, sum of labels, examples
-        for n in np.argsort(votes, kind="stable"):
-            steps.append([votes[n], self.labels[n], 1])
-            while len(steps) > 1 and steps[-2][1] / steps[-2][2] >= steps[-1][1] / steps[-1][2]:
-                vote, ones, count = steps.pop()
-                steps[-1] = [steps[-1][0], steps[-1][1] + ones, steps[-1][2] + count]
-        return [(vote, (ones + 0.5) / (count + 1)) for vote, ones, count in steps]
-
-    def score(self, counts: list[int]) -> tuple[float, list[tuple[int, float]]]:
-        """The calibrated score, and the voters as (example number, cosine)."""
-        at, cosines = self.neighbours(self.vector(counts), self.nearest)
-        starts, shares = zip(*self.levels)
-        share = shares[max(0, np.searchsorted(starts, self.vote(at, cosines), "right") - 1)]
-        return share, [(int(self.order[a]), float(c)) for a, c in zip(at, cosines)]
-
-
-def _vocabulary(examples: DataFrame, size: int, least: int) -> list[str]:
-    """The terms whose presence goes with label 1 most clearly, by chi-squared."""
-    def presence(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = (Counter(), Counter())
+        missing = (self.nearest - len(at)) / 1.02
+        return float((weights @ self.labels[at] + missing * self.labels.mean())
+                     / (weights.sum() + missing))
+
+    def vote_without(self, example: int) -> float:
+        """The vote on an example by the others, as if its text were new to the index."""
+        starts, words, counts = self.texts
+        own = np.arange(starts[example], starts[example + 1])
+        own = own[self.held[words[own]] > 1]
+        words, counts = words[own], counts[own]
+        at, cosines = self.neighbours(words, self.vector(words, counts), self.nearest + 1)
+        others = self.order[at] != example
+        return self.vote(at[others][:self.nearest], cosines[others][:self.nearest])
+
+
+def rising_shares(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From which vote on which share of the examples has label 1; the shares never fall."""
+    steps: list[list[float]] = []                           # vote, sum of labels, examples
+    for n in np.argsort(votes, kind="stable"):
+        steps.append([votes[n], labels[n], 1])
+        while len(steps) > 1 and steps[-2][1] / steps[-2][2] >= steps[-1][1] / steps[-1][2]:
+            _, ones, count = steps.pop()
+            steps[-1] = [steps[-1][0], steps[-1][1] + ones, steps[-1][2] + count]
+    starts, ones, counts = np.array(steps).T
+    return starts, (ones + 0.5) / (counts + 1)
+
+
+def _texts_with(docs: DataFrame, numbers) -> np.ndarray:
+    """How many texts of ``docs`` hold each word of the broadcast ``numbers``."""
+    size = len(numbers.value)
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = np.zeros(size, np.int64)
         for frame in frames:
-            for text, label in zip(frame["text"], frame["label"]):
-                words = set(WORDS.findall((text or "").lower()))
-                found[label].update({t for w in words for t in terms_of(w)})
-        rows = [(t, found[1][t], found[0][t]) for t in found[0].keys() | found[1].keys()]
-        yield pd.DataFrame(rows, columns=["term", "ones", "zeros"])
-
-    ones, zeros = examples.agg(F.sum("label"), F.sum(1 - F.col("label"))).first()
-    terms = (examples.mapInPandas(presence, "term string, ones long, zeros long")
-             .groupBy("term").agg(F.sum("ones").alias("a"), F.sum("zeros").alias("b"))
-             .where(F.col("a") + F.col("b") >= least)
-             .where(F.col("a") * F.lit(zeros) > F.col("b") * F.lit(ones)))
-    held, total = F.col("a") + F.col("b"), (ones or 0) + (zeros or 0)
-    gap = (F.col("a") * F.lit(zeros) - F.col("b") * F.lit(ones)).cast("double")
-    clear = gap * gap / (held * (F.lit(total) - held + 0.5))
-    return [r.term for r in terms.orderBy(clear.desc(), "term").limit(size).collect()]
+            for text in frame["text"]:
+                found = map(numbers.value.get, set(WORDS.findall((text or "").lower())))
+                held[[n for n in found if n is not None]] += 1
+        word = np.flatnonzero(held)
+        yield pd.DataFrame({"word": word, "n": held[word]})
+
+    sums = (docs.select("text").mapInPandas(count, "word long, n long")
+            .groupBy("word").agg(F.sum("n").alias("n")).toArrow())
+    held = np.zeros(size)
+    held[sums["word"].to_numpy()] = sums["n"].to_numpy()
+    return held
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000,
-                   vocabulary: int = 128, nearest: int = 15, length_weight: float = 3.0,
-                   id_column: str = "doc_id", text_column: str = "text",
+                   nearest: int = 15, id_column: str = "doc_id", text_column: str = "text",
                    label_column: str = "toxic") -> DataFrame:
     """(id, text_hash, score, evidence): how likely each text is toxic, from 0 to 1.
 
     ``labels`` (id, 0 or 1) names the examples. At most ``max_examples`` of
-    them, chosen by a hash of the id, make up the index; how many texts hold
-    a term is counted over all of ``docs``. ``evidence`` lists the voting
-    examples' ids, labels and cosines. Scores depend on the text alone.
-
-    Null and empty texts are scored as texts without any of the terms.
-    Labels that are null, not 0 or 1, or without a document are left out.
-    Without examples of both labels the score is the label's share, or 0.
+    them, chosen by a hash of the id, make up the index; how many texts hold a word is counted over all of ``docs``. ``evidence`` lists
+    the voting examples' ids, labels and cosines. Scores depend on the text
+    alone.
+
+    Null and empty texts, and others without a telling word, have no
+    evidence and score like an undecided vote. Labels that are null, not 0 or
+    1, or without a document are left out; an id labelled both ways counts as
+    1. Without examples of both labels the score is the label's share, or 0.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"),
                        F.col(text_column).alias("text"))
@@ -175,49 +191,63 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_00
               .agg(F.max("label").cast("int").alias("label"))
               .orderBy(F.xxhash64("id"), "id").limit(max_examples))
     sample = written(sample, "toxicity-labels")
-    examples = written(rows.join(F.broadcast(sample), "id"), "toxicity-examples")
-    terms = _vocabulary(examples, vocabulary, least=5)
-
-    @F.pandas_udf("array<int>")
-    def counted(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        numbers = TermNumbers(terms)
-        for batch in texts:
-            yield pd.Series([numbers.counts(t) for t in batch])
-
-    vectors = written(rows.select("id", "text_hash", counted("text").alias("counts")),
-                      "term-counts")
-    held = F.explode(F.filter("counts", lambda _, n: n % 2 == 0))
-    uses = dict(vectors.select(held.alias("term")).groupBy("term").count().collect())
-    total = vectors.count()
-    idf = np.array([math.log((1 + total) / (1 + uses.get(n, 0))) for n in range(len(terms))])
-    known = (vectors.join(F.broadcast(sample), "id").orderBy("id", "text_hash")
-             .limit(max_examples).collect())
-    kinds = {r.label for r in known}
+
+    @F.pandas_udf("struct<words:array<string>,counts:array<int>>")
+    def counted(texts: pd.Series) -> pd.DataFrame:
+        counts = [word_counts(t) for t in texts]
+        return pd.DataFrame({"words": [list(c) for c in counts],
+                             "counts": [list(c.values()) for c in counts]})
+
+    examples = (rows.join(F.broadcast(sample), "id").dropDuplicates(["id", "text_hash"])
+                .select("id", "text_hash", "label", counted("text").alias("c"))
+                .select("id", "text_hash", "label", "c.words", "c.counts"))
+    known = (written(examples, "toxicity-examples")
+             .orderBy(F.xxhash64("id"), "id", "text_hash").limit(max_examples).toArrow())
+    ids, truth = known["id"].to_pylist(), known["label"].to_numpy()
     evidence = f"array<struct<id:{rows.schema['id'].dataType.simpleString()},label:int,cosine:double>>"
-    if len(kinds) < 2:
-        return vectors.select(F.col("id").alias(id_column), "text_hash",
-                              F.lit(float(max(kinds, default=0))).alias("score"),
-                              F.array().cast(evidence).alias("evidence"))
-    index = docs.sparkSession.sparkContext.broadcast(ExampleIndex(
-        [r.counts for r in known], [r.label for r in known], idf, nearest, length_weight))
-    names = [(r.id, r.label) for r in known]
-
-    @F.pandas_udf(f"struct<score:double,evidence:{evidence}>")
-    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        seen: dict[bytes, tuple] = {}
-        for batch in batches:
+    if len(set(truth)) < 2:
+        return rows.select(F.col("id").alias(id_column), "text_hash",
+                           F.lit(float(max(truth, default=0))).alias("score"),
+                           F.array().cast(evidence).alias("evidence"))
+
+    flat = pc.list_flatten(known["words"]).combine_chunks().dictionary_encode()
+    words, counts = flat.indices.to_numpy(), pc.list_flatten(known["counts"]).to_numpy()
+    owners = np.repeat(np.arange(len(truth)), pc.list_value_length(known["words"]).to_numpy())
+    ones = np.bincount(words, truth[owners], len(flat.dictionary))
+    clear = clearness(ones, np.bincount(words, minlength=len(ones)) - ones,
+                      truth.sum(), (1 - truth).sum())
+    telling = clear >= BY_CHANCE
+    used = telling[words]
+    owners, words, counts = owners[used], (np.cumsum(telling) - 1)[words[used]], counts[used]
+    context = docs.sparkSession.sparkContext
+    numbers = context.broadcast(
+        {w: n for n, w in enumerate(flat.dictionary.filter(telling).to_pylist())})
+    values = clear[telling] * np.log((1 + rows.count()) / (1 + _texts_with(rows, numbers)))
+    index = context.broadcast(ExampleIndex(owners, words, counts, truth, values, nearest))
+
+    def numbered(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        found = {numbers.value[w]: n for w, n in word_counts(text).items() if w in numbers.value}
+        return np.fromiter(found, np.int64, len(found)), np.fromiter(found.values(), float, len(found))
+
+    @F.pandas_udf("double")
+    def vote(examples: pd.Series) -> pd.Series:
+        return examples.map(index.value.vote_without)
+
+    votes = (docs.sparkSession.range(len(truth)).select("id", vote("id").alias("vote"))
+             .orderBy("id").toArrow()["vote"].to_numpy())
+    starts, shares = rising_shares(votes, truth)
+
+    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
             scores, voters = [], []
-            for counts in batch:
-                key = counts.tobytes()
-                if key not in seen:
-                    if len(seen) >= 100_000:
-                        seen.clear()
-                    share, near = index.value.score(counts)
-                    seen[key] = share, [{"id": names[n][0], "label": names[n][1], "cosine": c}
-                                        for n, c in near]
-                scores.append(seen[key][0])
-                voters.append(seen[key][1])
-            yield pd.DataFrame({"score": scores, "evidence": voters})
-
-    return (vectors.withColumn("s", scored("counts"))
-            .select(F.col("id").alias(id_column), "text_hash", "s.score", "s.evidence"))
+            for text in frame.pop("text"):
+                words, counts = numbered(text)
+                at, cosines = index.value.neighbours(words, index.value.vector(words, counts), nearest)
+                step = np.searchsorted(starts, index.value.vote(at, cosines), "right") - 1
+                scores.append(shares[max(0, step)])
+                voters.append([{"id": ids[n], "label": int(truth[n]), "cosine": c}
+                               for n, c in zip(index.value.order[at].tolist(), cosines.tolist())])
+            yield frame.assign(score=scores, evidence=voters)
+
+    return rows.mapInPandas(score, f"id {rows.schema['id'].dataType.simpleString()}, text_hash long, "
+                                   f"score double, evidence {evidence}").withColumnRenamed("id", id_column)
