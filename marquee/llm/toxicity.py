@@ -104,14 +104,18 @@ class ExampleIndex:
             parts = np.repeat(weights[used], ends - starts) * self.weights[at]
             return np.round(np.bincount(self.places[at], parts, len(self.labels)), 9)
 
+        def least_of(found: np.ndarray) -> float:
+            near = found[found > 0]
+            return np.partition(near, -k)[-k] if len(near) > k else 0
+
         first = np.zeros(len(bounds), bool)
         first[np.argsort(-bounds, kind="stable")[:-(-k // BLOCK) + 2]] = True
         found = cosines(first)
-        least = np.partition(found, -k)[-k] if len(found) > k else 0
+        least = least_of(found)
         more = ~first & (bounds + 1e-8 >= least)
         if more.any():
             found += cosines(more)
-            least = np.partition(found, -k)[-k] if len(found) > k else 0
+            least = least_of(found)
         at = np.flatnonzero((found >= least) & (found > 0))
         best = at[np.argsort(-found[at], kind="stable")[:k]]
         return best, found[best]
