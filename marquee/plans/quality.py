@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.batches import (batch_catalogue, stored_movies, valid_batch_ratings,
-                                       valid_rating_rows)
+from marquee.operators.batches import (batch_catalogue, in_parts, stored_movies,
+                                       valid_batch_ratings, valid_rating_rows)
 from marquee.operators.quality import classify_staged_rows, reason_counts
 from marquee.plans.sql_common import (BATCH_CATALOGUE_CTE, STORED_MOVIES_CTE,
                                       VALID_BATCH_RATINGS_CTE)
@@ -60,8 +60,8 @@ GROUP BY b.batch, x.reason
 
 def duplicate_rating_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys a staged batch holds more than once, and which rating the load keeps."""
-    valid = valid_rating_rows(tables.staged_ratings(spark, tables_dir))
-    return (valid.groupBy("batch", "userId", "movieId")
+    staged = in_parts(tables.staged_ratings(spark, tables_dir), "batch", "userId", "movieId")
+    return (valid_rating_rows(staged).groupBy("batch", "userId", "movieId")
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.count_distinct("rating").alias("n_ratings"),
                  F.max_by("rating", "seq").alias("kept_rating"))
