@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from marquee.functions.scoring import (DEFAULT_PRIOR_WEIGHT, weighted_rating_float32_udf,
                                        weighted_rating_from_mean)
-from marquee.operators.batches import batch_catalogue, batch_movie_totals, valid_batch_ratings
+from marquee.operators.batches import (batch_catalogue, batch_movie_totals, in_parts,
+                                       valid_batch_ratings)
 from marquee.operators.cleaning import parse_movie_lines
 from marquee.operators.upserts import last_per_key
 from marquee.plans.ingest import PARSED_MOVIE_LINES_CTE
@@ -228,14 +229,21 @@ WHERE r.ts IS NOT NULL AND r.ts < m.watermark
 
 def rater_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user across all batches: volume, breadth, mean and active span."""
-    r = _batch_ratings(spark, tables_dir)
-    return (r.groupBy("userId")
-            .agg(F.count(F.lit(1)).alias("n_ratings"),
-                 F.count_distinct("movieId").alias("n_movies"),
-                 F.avg("rating").alias("avg_rating"),
-                 F.min("ts").alias("first_ts"),
-                 F.max("ts").alias("last_ts"),
-                 F.count_distinct("batch").alias("n_batches")))
+    r = valid_batch_ratings(in_parts(tables.staged_ratings(spark, tables_dir), "userId"))
+    # A movie counts in the first batch in which the user rated it.
+    first = F.min("batch").over(Window.partitionBy("userId", "movieId"))
+    per_batch = (r.withColumn("new", (F.col("batch") == first).cast("int"))
+                 .groupBy("userId", "batch")
+                 .agg(F.count(F.lit(1)).alias("n"), F.sum("new").alias("new"),
+                      F.sum("rating").alias("total"),
+                      F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+    return (per_batch.groupBy("userId")
+            .agg(F.sum("n").alias("n_ratings"),
+                 F.sum("new").alias("n_movies"),
+                 (F.sum("total") / F.sum("n")).alias("avg_rating"),
+                 F.min("first_ts").alias("first_ts"),
+                 F.max("last_ts").alias("last_ts"),
+                 F.count(F.lit(1)).alias("n_batches")))
 
 
 RATER_ACTIVITY_SQL = f"""

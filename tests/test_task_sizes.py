@@ -11,7 +11,7 @@ def shuffles(df) -> int:
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
 
-@pytest.mark.parametrize("job", [quality.duplicate_rating_keys])
+@pytest.mark.parametrize("job", [quality.duplicate_rating_keys, batch_stats.rater_activity])
 def test_tasks_hold_a_bounded_number_of_ratings(spark, small_dir, monkeypatch, job):
     rows = spark.read.parquet(f"{small_dir}/staged_ratings.parquet").count()
     monkeypatch.setattr(batches, "PART_ROWS", rows // 30)
