@@ -5,10 +5,11 @@ the biases minimising the squared error plus ``reg`` times their squared
 sizes. For fixed movie biases the best user biases have a closed form,
 and the other way round, so the fit alternates the two (block coordinate
 descent on a strictly convex quadratic, which converges to the unique
-minimiser). Each half-step is a join and a per-key aggregation; the
-observations are held in memory and each iteration's biases are
-checkpointed to the shared folder, so lineage stays short and a lost
-executor only recomputes one step.
+minimiser). Each half-step is a join and a per-key aggregation. The
+observations are held twice, partitioned by user and by movie, so that
+biases travel to them and only partial sums are shuffled. Each iteration's
+biases are checkpointed to the shared folder, so lineage stays short and a
+lost executor only recomputes one step.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.batches import stored_movies, valid_batch_ratings
+from marquee.operators.batches import in_parts, stored_movies, valid_batch_ratings
 from marquee.plans.sql_common import STORED_MOVIES_CTE, VALID_BATCH_RATINGS_CTE
 from marquee.session import checkpoint_root
 from marquee.sources import tables
@@ -27,7 +28,7 @@ BIAS_REGULARISATION = 10.0
 
 def _half_step(obs: DataFrame, other: DataFrame, other_key: str, key: str, reg: float
                ) -> DataFrame:
-    """Best biases for ``key`` given the biases of ``other_key``."""
+    """Best biases for ``key`` given those of ``other_key``, by which ``obs`` is partitioned."""
     residual = F.col("rating") - F.col("mu") - F.coalesce(F.col("_other"), F.lit(0.0))
     joined = obs.join(other.select(other_key, F.col("bias").alias("_other")),
                       other_key, "left")
@@ -47,12 +48,14 @@ def fit_baseline_biases(ratings: DataFrame, reg: float = BIAS_REGULARISATION,
     obs = ratings.where(F.col("rating").isNotNull() & ~F.isnan("rating")).select(
         "userId", "movieId", "rating")
     mu = obs.agg(F.avg("rating")).first()[0]
-    obs = obs.withColumn("mu", F.lit(mu)).persist(StorageLevel.MEMORY_AND_DISK)
-    movie_bias = obs.select("movieId").distinct().withColumn("bias", F.lit(0.0))
+    obs = obs.withColumn("mu", F.lit(mu))
+    by_user, by_movie = (in_parts(obs, key).persist(StorageLevel.MEMORY_AND_DISK)
+                         for key in ("userId", "movieId"))
+    movie_bias = by_movie.select("movieId").distinct().withColumn("bias", F.lit(0.0))
     user_bias = None
     for _ in range(max_iterations):
-        new_user = _half_step(obs, movie_bias, "movieId", "userId", reg).checkpoint()
-        new_movie = _half_step(obs, new_user, "userId", "movieId", reg).checkpoint()
+        new_user = _half_step(by_movie, movie_bias, "movieId", "userId", reg).checkpoint()
+        new_movie = _half_step(by_user, new_user, "userId", "movieId", reg).checkpoint()
         moved = (new_movie.join(movie_bias.withColumnRenamed("bias", "_old"), "movieId")
                  .agg(F.max(F.abs(F.col("bias") - F.col("_old")))).first()[0])
         if user_bias is not None:
@@ -63,9 +66,11 @@ def fit_baseline_biases(ratings: DataFrame, reg: float = BIAS_REGULARISATION,
         if moved is None or moved < tolerance:
             break
     else:
-        obs.unpersist()
+        by_user.unpersist()
+        by_movie.unpersist()
         raise RuntimeError(f"biases still move by {moved:g} after {max_iterations} iterations")
-    obs.unpersist()
+    by_user.unpersist()
+    by_movie.unpersist()
     return user_bias, movie_bias, mu
 
 

@@ -11,6 +11,26 @@ def shuffles(df) -> int:
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_half_steps_leave_the_observations_in_place(spark, no_broadcasts):
+    obs = spark.range(100).select(F.col("id").alias("userId"), (F.col("id") % 7).alias("movieId"),
+                                  F.lit(3.0).alias("rating"), F.lit(2.5).alias("mu"))
+    biases = spark.range(7).select(F.col("id").alias("movieId"), F.lit(0.1).alias("bias"))
+    held = batches.in_parts(obs, "movieId").persist()
+    held.count()
+    step = models._half_step(held, biases, "movieId", "userId", 1.0)
+    plan = step._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ENSURE_REQUIREMENTS") == 2               # the biases and the sums
+    assert {round(r.bias, 9) for r in step.collect()} == {0.2}
+
+
 @pytest.mark.parametrize("job", [quality.duplicate_rating_keys, batch_stats.rater_activity])
 def test_tasks_hold_a_bounded_number_of_ratings(spark, small_dir, monkeypatch, job):
     rows = spark.read.parquet(f"{small_dir}/staged_ratings.parquet").count()
