@@ -110,7 +110,8 @@ def bias_prediction_error(spark: SparkSession, tables_dir: str,
                           reg: float = BIAS_REGULARISATION) -> DataFrame:
     """How well biases fitted on the stored ratings predict each later batch."""
     fit = fit_baseline_biases(tables.rating_state(spark, tables_dir), reg)
-    return prediction_errors(valid_batch_ratings(tables.staged_ratings(spark, tables_dir)), *fit)
+    staged = in_parts(tables.staged_ratings(spark, tables_dir), "userId")
+    return prediction_errors(valid_batch_ratings(staged), *fit)
 
 
 def errors_by_prior_weight(movies: DataFrame, ratings: DataFrame, weights: tuple[int, ...]) -> DataFrame:

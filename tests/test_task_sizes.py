@@ -31,6 +31,14 @@ def test_half_steps_leave_the_observations_in_place(spark, no_broadcasts):
     assert {round(r.bias, 9) for r in step.collect()} == {0.2}
 
 
+def test_ratings_to_predict_are_shuffled_once_for_batches_and_users(spark, small_dir, monkeypatch, no_broadcasts):
+    fit = (spark.createDataFrame([(1, 0.1)], "userId long, bias double"),
+           spark.createDataFrame([(1, 0.1)], "movieId long, bias double"), 3.0)
+    monkeypatch.setattr(models, "fit_baseline_biases", lambda *_: fit)
+    # The ratings by user and by movie, both tables of biases, and the sums per batch.
+    assert shuffles(models.bias_prediction_error(spark, small_dir)) == 5
+
+
 @pytest.mark.parametrize("job", [quality.duplicate_rating_keys, batch_stats.rater_activity])
 def test_tasks_hold_a_bounded_number_of_ratings(spark, small_dir, monkeypatch, job):
     rows = spark.read.parquet(f"{small_dir}/staged_ratings.parquet").count()
