@@ -46,3 +46,10 @@ def test_tasks_hold_a_bounded_number_of_ratings(spark, small_dir, monkeypatch, j
     found = job(spark, small_dir)
     assert shuffles(found) == 1
     assert found.rdd.getNumPartitions() >= 30
+
+
+def test_compared_modes_share_the_prepared_batches(spark, small_dir, monkeypatch):
+    calls, prepare = [], refresh.prepare_batches
+    monkeypatch.setattr(refresh, "prepare_batches", lambda *a: calls.append(a) or prepare(*a))
+    assert refresh.compare_refresh_modes(spark, small_dir).count()
+    assert len(calls) == 1
