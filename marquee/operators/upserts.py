@@ -5,13 +5,16 @@ that source row (source nulls overwrite; repeated target rows are each
 replaced) and inserts source rows whose key the target lacks. Nothing is
 deleted, and null keys never match.
 
-It is built from one left join rather than a full outer join:
+It is built from a left join:
 
 * target LEFT JOIN source on the key: the source side has one row per key,
   so adaptive execution may split a hot target key across tasks;
 * the keys that join matched are at most the source's, so the inserts are
-  the source LEFT ANTI JOIN those keys. Both branches read the same
-  shuffled target, which Spark reuses, so the target is shuffled once.
+  the source LEFT ANTI JOIN those keys.
+
+Spark broadcasts a small source to where the target lies. A large one makes
+it shuffle the target for each of the two joins; callers that know the source
+is large ask for one FULL OUTER JOIN instead, which shuffles both sides once.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 
 RATING_KEY = ["userId", "movieId"]
 MOVIE_KEY = ["movieId"]
+LARGE_SOURCE = 300_000      # ratings; Spark broadcasts fewer by default
 
 
 class DuplicateSourceKeys(ValueError):
@@ -34,30 +38,37 @@ def require_unique_keys(source: DataFrame, keys: list[str]) -> None:
         raise DuplicateSourceKeys(f"upsert source repeats key {repeated[0].asDict()}")
 
 
-def match_flags(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
+def match_flags(target: DataFrame, source: DataFrame, keys: list[str], how: str = "left"
+                ) -> DataFrame:
     """Target rows with the matching source row's columns prefixed ``_new_``
     and ``_matched`` set where a source row has the same key."""
     renamed = source.select(*keys, *[F.col(c).alias(f"_new_{c}")
                                      for c in source.columns if c not in keys],
                             F.lit(True).alias("_matched"))
-    return target.join(renamed, keys, "left")
+    return target.join(renamed, keys, how)
+
 
+def upsert(target: DataFrame, source: DataFrame, keys: list[str], large: bool = False
+           ) -> DataFrame:
+    """The target after upserting ``source`` on ``keys``; columns of the target.
 
-def upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
-    """The target after upserting ``source`` on ``keys``; columns of the target."""
+    ``large`` says that the source is too large to broadcast; it changes no result.
+    """
     columns = target.columns
     values = [c for c in columns if c not in keys]
-    flagged = match_flags(target, source.select(*columns), keys)
+    flagged = match_flags(target, source.select(*columns), keys, "full" if large else "left")
     updated = flagged.select(*keys, *[
         F.when(F.col("_matched"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
         for c in values]).select(*columns)
+    if large:
+        return updated
     matched = flagged.where(F.col("_matched")).select(*keys).distinct()
     inserted = source.select(*columns).join(matched, keys, "left_anti")
     return updated.unionByName(inserted)
 
 
-def upsert_ratings(target: DataFrame, source: DataFrame, check_unique: bool = True
-                   ) -> DataFrame:
+def upsert_ratings(target: DataFrame, source: DataFrame, check_unique: bool = True,
+                   large: bool = False) -> DataFrame:
     """Ratings table after upserting a batch on (userId, movieId).
 
     A source that repeats a key is an error. Callers whose source has one row
@@ -66,7 +77,7 @@ def upsert_ratings(target: DataFrame, source: DataFrame, check_unique: bool = Tr
     if check_unique:
         require_unique_keys(source, RATING_KEY)
     return upsert(target.select("userId", "movieId", "rating"),
-                  source.select("userId", "movieId", "rating"), RATING_KEY)
+                  source.select("userId", "movieId", "rating"), RATING_KEY, large)
 
 
 def upsert_movies(target: DataFrame, source: DataFrame) -> DataFrame:

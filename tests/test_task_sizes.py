@@ -48,6 +48,17 @@ def test_tasks_hold_a_bounded_number_of_ratings(spark, small_dir, monkeypatch, j
     assert found.rdd.getNumPartitions() >= 30
 
 
+def test_large_upserts_shuffle_both_sides_once(spark, no_broadcasts):
+    schema = "userId long, movieId long, rating double"
+    old = spark.createDataFrame([(1, 1, 1.0), (1, 1, 2.0), (2, 1, 3.0), (None, 1, 4.0)], schema)
+    new = spark.createDataFrame([(1, 1, 5.0), (3, 1, None), (None, 1, 2.5)], schema)
+    once = upserts.upsert_ratings(old, new, large=True)
+    assert shuffles(once) == 2
+    want = [(1, 1, 5.0), (1, 1, 5.0), (2, 1, 3.0), (3, 1, None), (None, 1, 2.5), (None, 1, 4.0)]
+    for table in (once, upserts.upsert_ratings(old, new)):
+        assert sorted(map(tuple, table.collect()), key=str) == want
+
+
 def test_compared_modes_share_the_prepared_batches(spark, small_dir, monkeypatch):
     calls, prepare = [], refresh.prepare_batches
     monkeypatch.setattr(refresh, "prepare_batches", lambda *a: calls.append(a) or prepare(*a))
