@@ -11,6 +11,23 @@ def shuffles(df) -> int:
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
 
+@pytest.fixture
+def folder(spark, tmp_path) -> str:
+    """A few made-up tables of two batches, with some repeated ratings."""
+    staged = spark.range(600).selectExpr(
+        "id AS seq", "cast(1 + id % 2 AS int) AS batch", "id % 40 AS userId", "id % 14 AS movieId",
+        "1.0D + id % 5 AS rating", "timestamp_seconds(id * 86400) AS ts")
+    movies = spark.range(12).selectExpr("id AS movieId", "concat('Film ', id) AS title", "'Drama' AS genre")
+    for name, table in {
+            "staged_ratings": staged,
+            "rating_state": staged.where("seq < 50").select("userId", "movieId", "rating"),
+            "catalogue_rows": movies.selectExpr("movieId AS row_id", "cast(1 + movieId % 2 AS int) AS batch", "*"),
+            "movie_state": movies.selectExpr("*", "3.0D AS vote_average", "2L AS vote_count",
+                                             "6.0D AS vote_sum", "3.0D AS weighted_rating")}.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    return str(tmp_path)
+
+
 @pytest.fixture
 def no_broadcasts(spark):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
@@ -31,19 +48,18 @@ def test_half_steps_leave_the_observations_in_place(spark, no_broadcasts):
     assert {round(r.bias, 9) for r in step.collect()} == {0.2}
 
 
-def test_ratings_to_predict_are_shuffled_once_for_batches_and_users(spark, small_dir, monkeypatch, no_broadcasts):
+def test_ratings_to_predict_are_shuffled_once_for_batches_and_users(spark, folder, monkeypatch, no_broadcasts):
     fit = (spark.createDataFrame([(1, 0.1)], "userId long, bias double"),
            spark.createDataFrame([(1, 0.1)], "movieId long, bias double"), 3.0)
     monkeypatch.setattr(models, "fit_baseline_biases", lambda *_: fit)
     # The ratings by user and by movie, both tables of biases, and the sums per batch.
-    assert shuffles(models.bias_prediction_error(spark, small_dir)) == 5
+    assert shuffles(models.bias_prediction_error(spark, folder)) == 5
 
 
 @pytest.mark.parametrize("job", [quality.duplicate_rating_keys, batch_stats.rater_activity])
-def test_tasks_hold_a_bounded_number_of_ratings(spark, small_dir, monkeypatch, job):
-    rows = spark.read.parquet(f"{small_dir}/staged_ratings.parquet").count()
-    monkeypatch.setattr(batches, "PART_ROWS", rows // 30)
-    found = job(spark, small_dir)
+def test_tasks_hold_a_bounded_number_of_ratings(spark, folder, monkeypatch, job):
+    monkeypatch.setattr(batches, "PART_ROWS", 20)
+    found = job(spark, folder)
     assert shuffles(found) == 1
     assert found.rdd.getNumPartitions() >= 30
 
@@ -59,8 +75,8 @@ def test_large_upserts_shuffle_both_sides_once(spark, no_broadcasts):
         assert sorted(map(tuple, table.collect()), key=str) == want
 
 
-def test_compared_modes_share_the_prepared_batches(spark, small_dir, monkeypatch):
+def test_compared_modes_share_the_prepared_batches(spark, folder, monkeypatch):
     calls, prepare = [], refresh.prepare_batches
     monkeypatch.setattr(refresh, "prepare_batches", lambda *a: calls.append(a) or prepare(*a))
-    assert refresh.compare_refresh_modes(spark, small_dir).count()
+    assert refresh.compare_refresh_modes(spark, folder).count()
     assert len(calls) == 1
