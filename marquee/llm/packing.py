@@ -16,6 +16,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,34 +25,39 @@ from marquee.llm.shared import written
 
 PIECES = ("id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long, part int")
+FIELDS = [field.split()[0] for field in PIECES.split(", ")]
 FAN_IN = 16                 # workers whose unfinished sequences are put together at a time
 CACHED_WORDS = 200_000      # kept by a worker process, also while it works on other stages
+TEXTS = 256                 # texts unpacked at a time
 
 # The vocabulary spells bytes as characters: those without a visible one follow from 256.
 BYTE_LETTERS = dict(zip((*range(33), *range(127, 161), 173), range(256, 324)))
+LETTERS, DIGITS = "a-zªµºß-öø-ÿ", "0-9²³¹¼½¾"       # of Latin-1, in lower case
+# What the tokenizer takes apart first: words, English endings, digits and runs of signs.
+PIECE = re.compile(f"[{LETTERS}]+|'(?:s|t|re|ve|m|ll|d)|[{DIGITS}]|"
+                   f"[^\t-\r \x85\xa0{LETTERS}{DIGITS}\u0100-\U0010ffff]+")
 
 
 class WordIds(dict):
-    """Token ids of text between blanks, as little-endian bytes, worked out once each.
+    """Token ids of words, as little-endian bytes, worked out once each.
 
-    The tokenizer drops white space and never joins text across it, so a
-    text's ids are those of its words in turn. Words of plain Latin letters
-    skip the normalising steps, which only put them in lower case.
+    A word is a match of ``PIECE`` or any text without blanks.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.plain = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?").fullmatch
+        self.model = self.tokenizer.model
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        if self.plain(word):
-            parts = (word[:-1], word[-1]) if word[-1] in ".," else (word,)
-            ids = [t.id for p in parts for t in self.tokenizer.model.tokenize(
-                p.lower().encode().decode("latin-1").translate(BYTE_LETTERS))]
+        plain = word.lower()
+        if PIECE.fullmatch(plain):
+            if not plain.isascii() or not plain.isprintable():
+                plain = plain.encode().decode("latin-1").translate(BYTE_LETTERS)
+            ids = [token.id for token in self.model.tokenize(plain)]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         self[word] = found = np.array(ids, "<u4").tobytes()
@@ -65,9 +71,18 @@ def word_ids(path: str) -> WordIds:
 
 
 def token_bytes(text: str | None, words: WordIds, end: int) -> bytes:
-    """A document's ids and the end id, four bytes each."""
-    blanks = (text or "").replace("\n", " ").split(" ")
-    return b"".join(map(words.__getitem__, blanks)) + end.to_bytes(4, "little")
+    """A document's ids and the end id, four bytes each.
+
+    The tokenizer drops white space and never joins text across it, so a
+    text's ids are those of its words in turn. Latin-1 texts are cut further,
+    which leaves fewer different words. Special tokens start with ``<|``.
+    """
+    text = text or ""
+    if "<|" in text or len(text.encode("latin-1", "ignore")) < len(text):
+        parts = text.replace("\n", " ").split(" ")
+    else:
+        parts = PIECE.findall(text.lower())
+    return b"".join(map(words.__getitem__, parts)) + end.to_bytes(4, "little")
 
 
 def cut(tokens: int, capacity: int, slack: int) -> Iterator[int]:
@@ -129,10 +144,17 @@ class Sequences:
         return [piece for pieces in bins for piece in self.place(pieces)]
 
 
+def _batch(rows: list[list]) -> pa.RecordBatch:
+    """Pieces as Arrow columns."""
+    columns = zip(*rows) if rows else [()] * len(FIELDS)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(c, pa.int32() if n == "part" else pa.int64()) for n, c in zip(FIELDS, columns)],
+        FIELDS)
+
+
 def _frame(rows: list[list]) -> pd.DataFrame:
-    names = [field.split()[0] for field in PIECES.split(", ")]
-    frame = pd.DataFrame(rows, columns=names, dtype=object)
-    return frame.astype({n: "Int64" for n in names[:-1]} | {"part": "Int32"})
+    frame = pd.DataFrame(rows, columns=FIELDS, dtype=object)
+    return frame.astype({n: "Int64" for n in FIELDS[:-1]} | {"part": "Int32"})
 
 
 def _merger(capacity: int, level: int, last: bool):
@@ -167,26 +189,26 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
-    def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         words, part = word_ids(path), TaskContext.get().partitionId()
         filling = Sequences(capacity, 0, part)
-        for frame in frames:
-            rows = []
-            for doc, text in zip(frame["id"], frame["text"]):
-                doc = None if pd.isna(doc) else int(doc)
-                data = memoryview(token_bytes(text, words, end))
-                start, total = 0, len(data) // 4
-                for n in cut(total, capacity, slack):
-                    crc = crc32(data[4 * start:4 * (start + n)])
-                    rows += filling.add([doc, start, n, crc, total, None, None, part])
-                    start += n
-            yield _frame(rows)
-        yield _frame(filling.rest())
+        for batch in batches:
+            for first in range(0, len(batch), TEXTS):
+                rows = []
+                for doc, text in zip(*(c.to_pylist() for c in batch.slice(first, TEXTS).columns)):
+                    data = memoryview(token_bytes(text, words, end))
+                    start, total = 0, len(data) // 4
+                    for n in cut(total, capacity, slack):
+                        crc = crc32(data[4 * start:4 * (start + n)])
+                        rows += filling.add([doc, start, n, crc, total, None, None, part])
+                        start += n
+                yield _batch(rows)
+        yield _batch(filling.rest())
 
     texts = docs.select(F.col(id_column).cast("long").alias("id"),
                         F.col(text_column).alias("text"))
-    packed = written(texts.mapInPandas(pack, PIECES), "packed-pieces")
+    packed = written(texts.mapInArrow(pack, PIECES), "packed-pieces")
     done, left = packed.where("sequence_id is not null"), packed.where("sequence_id is null")
     workers, level = left.agg(F.max("part")).first()[0] or 0, 1
     while True:
