@@ -4,6 +4,9 @@ A byte is eight yes-or-no decisions. Each decision has a count of its
 outcomes after the last 0, 1, ... up to ``DEPTH`` bytes, which give one
 Krichevsky-Trofimov estimate per context length. Context-tree weighting
 mixes them by how well each context length explains the learned texts.
+
+Every context counts, however rare. Their tree is worked out in parts that
+share the last two bytes, and gives each run of bytes its log-probability.
 """
 
 from __future__ import annotations
@@ -20,10 +23,9 @@ from pyspark.sql import functions as F
 from marquee.llm.shared import written
 
 DEPTH = 5                   # bytes of context
-# A context is a node of its own if it makes up this share of all bytes, so there are at most
-# 50,000 nodes of each length, each with 2 KB of tables, however large the corpus is.
-NODE_SHARE = 2e-5
 HELD_WORDS = 250_000        # the most frequent words, in every task's memory; others are joined
+HELD_GRAMS = 2_000_000      # the most frequent runs of bytes, likewise; 16 bytes each
+PART = 100_000              # runs of bytes worked out at a time, or all after the same two
 MOST_COUNTED = 2_000_000    # counters a task holds before it hands them on
 END = "\n"                  # the end of a text, as a word; no word holds a line break
 
@@ -46,10 +48,21 @@ def counted_places(texts: list[bytes]) -> np.ndarray:
         + np.arange(sizes.sum())
 
 
+def byte_grams(texts: list[bytes]) -> np.ndarray:
+    """Each byte and end of the texts as a number: the bytes before it, latest first, then itself."""
+    data, at = padded(texts), counted_places(texts)
+    grams = data[at].astype(np.int64)
+    for d in range(1, DEPTH + 1):
+        grams |= data[at - d].astype(np.int64) << 8 * (DEPTH + 1 - d)
+    return grams
+
+
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Stirling's series at x + 6, brought back to x."""
     y = x + 6
-    series = (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3)
+    r = 1 / (y * y)         # errors add up over contexts, so that a few more terms are needed
+    series = ((y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi)
+              + (1 / 12 - r * (1 / 360 - r * (1 / 1260 - r / 1680))) / y)
     return series - np.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5))
 
 
@@ -73,22 +86,18 @@ def _next_one(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 
 class ByteModel:
-    """The mixed predictions of every context, and the way from a context to longer ones.
+    """The mixed predictions of short contexts.
 
     ``levels[d]`` has the contexts of d bytes as sorted numbers, their most
-    recent byte lowest, and how often each byte followed.
+    recent byte lowest, and how often each byte followed. ``longer`` is the
+    log-probability that still longer contexts give the decisions after each
+    of the last level; without it, there are none.
     """
 
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]]):
-        starts = np.cumsum([0, *(len(codes) for codes, _ in levels)])
-        self.longer = np.zeros((starts[-1], 256), np.int32)     # 0: no such node
+    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]], longer: np.ndarray | None = None):
         parents = [np.zeros(0, int)]
         for d in range(1, len(levels)):
-            codes = levels[d][0]
-            shorter = codes & ((1 << 8 * (d - 1)) - 1)
-            parents.append(np.searchsorted(levels[d - 1][0], shorter))
-            self.longer[starts[d - 1] + parents[d], codes >> 8 * (d - 1)] = \
-                starts[d] + np.arange(len(codes))
+            parents.append(np.searchsorted(levels[d - 1][0], levels[d][0] & ((1 << 8 * (d - 1)) - 1)))
         # Upward: a node's own estimate against those of its longer contexts, where contexts
         # that are no nodes count as one.
         stop, rest, below = [None] * len(levels), [None] * len(levels), None
@@ -99,14 +108,15 @@ class ByteModel:
             if below is not None:
                 np.subtract.at(others, parents[d + 1], levels[d + 1][1])
                 np.add.at(product, parents[d + 1], below)
+            elif longer is not None:
+                others, product = np.zeros_like(others), longer
             own = _log_block(*_decisions(counts))
-            product += _log_block(*_decisions(others))
+            product = product + _log_block(*_decisions(others))
             below = np.logaddexp(own, product) - np.log(2)
-            stop[d] = np.exp(own - np.log(2) - below).astype("f4")
-            rest[d] = _next_one(*_decisions(others)).astype("f4")
+            stop[d] = np.exp(own - np.log(2) - below)
+            rest[d] = _next_one(*_decisions(others))
         # Downward: the mix of all context lengths on the way to each node.
-        self.logs = np.empty((starts[-1], 256), "f4")
-        mixed, left = np.zeros((1, 256)), np.ones((1, 256))
+        logs, mixed, left = [], np.zeros((1, 256)), np.ones((1, 256))
         byte = np.arange(256)
         for d, (codes, counts) in enumerate(levels):
             if d:
@@ -114,24 +124,47 @@ class ByteModel:
             mixed = mixed + left * stop[d] * _next_one(*_decisions(counts))
             left = left * (1 - stop[d])
             one = mixed + left * rest[d]
-            logs = np.zeros((len(codes), 256))
+            logs.append(np.zeros((len(codes), 256)))
             for bit in range(8):
-                at = (256 | byte) >> (8 - bit)
-                chance = one[:, at]
-                logs += np.log10(np.where(byte >> (7 - bit) & 1, chance, 1 - chance))
-            self.logs[starts[d]:starts[d + 1]] = logs
-
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """The log10 probability of each text with its end."""
-        data, at = padded(texts), counted_places(texts)
-        node, alive = np.zeros(len(at), np.int32), np.ones(len(at), bool)
-        for d in range(1, DEPTH + 1):
-            step = self.longer[node, data[at - d]]
-            alive &= step > 0
-            node = np.where(alive, step, node)
-        logs = self.logs[node, data[at]].astype(float)
-        ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
-        return np.add.reduceat(logs, np.concatenate(([0], ends[:-1])))
+                chance = one[:, (256 | byte) >> (8 - bit)]
+                logs[d] += np.log10(np.where(byte >> (7 - bit) & 1, chance, 1 - chance))
+        self.logs = np.concatenate(logs)            # of each byte, if no longer context is known
+        self.mixed, self.left = mixed, left         # chance of a 1 so far, and the weight to give
+
+
+class Branches:
+    """The contexts of two and more bytes that occur in ``grams``, with one entry per decision.
+
+    ``grams`` must hold all that share their last two context bytes with one of them.
+    """
+
+    def __init__(self, grams: np.ndarray, n: np.ndarray):
+        byte, bit = grams & 255, np.arange(8)[:, None]
+        self.bits = byte >> (7 - bit) & 1
+        keys = (grams >> 8 << 8 | (256 | byte) >> (8 - bit)).ravel()
+        zeros, ones = (n * (1.0 - self.bits)).ravel(), (n * 1.0 * self.bits).ravel()
+        self.steps, below = [], None
+        for d in range(DEPTH, 1, -1):
+            keys, place = np.unique(keys & (-1 << 8 * (DEPTH + 1 - d)) | keys & 255, return_inverse=True)
+            zeros, ones = np.bincount(place, zeros), np.bincount(place, ones)
+            own = _log_block(zeros, ones)
+            if below is None:
+                below, stop = own, np.ones(len(own))
+            else:
+                below = np.logaddexp(own, np.bincount(place, below)) - np.log(2)
+                stop = np.exp(own - np.log(2) - below)
+            self.steps.append((place, stop, _next_one(zeros, ones)))
+        # The last byte and the decision, as one number.
+        self.last = keys >> 8 * DEPTH << 8 | keys & 255
+        self.zeros, self.ones, self.below = zeros, ones, below
+
+    def logs(self, top: ByteModel) -> np.ndarray:
+        """The log10 probability of each gram's byte after its context."""
+        mixed, left = top.mixed.ravel()[self.last], top.left.ravel()[self.last]
+        for place, stop, one in reversed(self.steps):
+            mixed, left = (mixed + left * stop * one)[place], (left * (1 - stop))[place]
+        chance = mixed.reshape(self.bits.shape)
+        return np.log10(np.where(self.bits, chance, 1 - chance)).sum(0)
 
 
 def _batches(frames: Iterator[pd.DataFrame], size: int = 4_000_000) -> Iterator[pd.DataFrame]:
@@ -143,7 +176,7 @@ def _batches(frames: Iterator[pd.DataFrame], size: int = 4_000_000) -> Iterator[
 
 
 def count_corpus(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(word, n) and (gram, n) over all texts; a gram is a byte after ``DEPTH`` others."""
+    """(word, n) and (gram, n) of texts to ``learn``; grams of other texts are listed with n = 0."""
     def rows(n: np.ndarray, word: list | None = None, gram: np.ndarray | None = None
              ) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
@@ -155,17 +188,15 @@ def count_corpus(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         words: Counter = Counter()
         grams, n = np.empty(0, np.int64), np.empty(0, np.int64)
         for part in _batches(batch.to_pandas() for batch in batches):
-            texts = [text_bytes(t) for t in part["text"]]
-            for text in texts:
-                words.update(text.split())
-            words[END.encode()] += len(texts)
-            data, at = padded(texts), counted_places(texts)
-            new = data[at].astype(np.int64)
-            for d in range(1, DEPTH + 1):
-                new |= data[at - d].astype(np.int64) << 8 * d
-            new, counts = np.unique(new, return_counts=True)
-            grams, place = np.unique(np.concatenate((grams, new)), return_inverse=True)
-            n = np.bincount(place, np.concatenate((n, counts))).astype(np.int64)
+            for learn, own in part.groupby("learn"):
+                texts = [text_bytes(t) for t in own["text"]]
+                if learn:
+                    for text in texts:
+                        words.update(text.split())
+                    words[END.encode()] += len(texts)
+                new, counts = np.unique(byte_grams(texts), return_counts=True)
+                grams, place = np.unique(np.concatenate((grams, new)), return_inverse=True)
+                n = np.bincount(place, np.concatenate((n, counts * int(learn)))).astype(np.int64)
             if len(words) > MOST_COUNTED:
                 yield rows(np.fromiter(words.values(), np.int64), word=list(words))
                 words.clear()
@@ -175,7 +206,7 @@ def count_corpus(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         yield rows(np.fromiter(words.values(), np.int64), word=list(words))
         yield rows(n, gram=grams)
 
-    counted = written(docs.select("text").mapInArrow(count, "word binary, gram long, n long"),
+    counted = written(docs.select("text", "learn").mapInArrow(count, "word binary, gram long, n long"),
                       "corpus-counts")
     words = (counted.where("word is not null").groupBy("word").agg(F.sum("n").alias("n")))
     grams = (counted.where("gram is not null").groupBy("gram").agg(F.sum("n").alias("n")))
@@ -195,34 +226,52 @@ def frequent_words(words: DataFrame, most: int) -> DataFrame:
     return words.where(step >= least)
 
 
-def train(grams: DataFrame) -> ByteModel:
-    """The model of counted grams; contexts too rare to be nodes are left to shorter ones."""
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    masks = F.array(*[F.lit((1 << 8 * (d + 1)) - 1) for d in range(DEPTH + 1)])
-    short = (grams.select("gram", "n", F.posexplode(masks).alias("length", "mask"))
-             .groupBy("length", F.col("gram").bitwiseAND(F.col("mask")).alias("gram"))
-             .agg(F.sum("n").alias("n")))
-    context = F.shiftright("gram", 8).alias("context")
-    seen = F.sum("n").over(Window.partitionBy("length", "context"))     # 256 rows at most
-    nodes = (short.select("length", context, F.col("gram").bitwiseAND(255).alias("byte"), "n")
-             .withColumn("seen", seen).where(F.col("seen") >= NODE_SHARE * total)
-             .select("length", "context", "byte", "n").toArrow().to_pandas())
-    levels = []
-    for d in range(DEPTH + 1):
-        rows = nodes[nodes["length"] == d]
-        codes, place = np.unique(rows["context"].to_numpy(np.int64), return_inverse=True)
-        if not d and not len(codes):
-            codes = np.zeros(1, np.int64)
-        if not len(codes):
-            break
-        counts = np.zeros((len(codes), 256))
-        counts[place, rows["byte"].to_numpy(int)] = rows["n"]
-        levels.append((codes, counts))
-    return ByteModel(levels)
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sorted (gram, n) rows in parts that keep the same last two bytes together."""
+    grams, n = np.empty(0, np.int64), np.empty(0, np.int64)
+    for batch in batches:
+        grams, n = (np.concatenate((old, new.to_numpy())) for old, new in zip((grams, n), batch.columns))
+        whole = np.searchsorted(grams, grams[-1] >> 32 << 32) if len(grams) else 0
+        if whole >= PART:
+            yield grams[:whole], n[:whole]
+            grams, n = grams[whole:], n[whole:]
+    if len(grams):
+        yield grams, n
+
+
+def train(grams: DataFrame) -> DataFrame:
+    """(gram, n, log): the log10 probability of each gram's byte after its context."""
+    dealt = grams.select("gram", "n").repartition(F.shiftright("gram", 32)).sortWithinPartitions("gram")
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            found = Branches(*part)
+            last, place = np.unique(found.last, return_inverse=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(last), *(pa.array(np.bincount(place, x))
+                                   for x in (found.zeros, found.ones, found.below))],
+                ["last", "zeros", "ones", "below"])
+
+    ends = (dealt.mapInArrow(sums, "last long, zeros double, ones double, below double")
+            .groupBy("last").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "below")])
+            .toArrow())                                             # 65,536 rows at most
+    table = np.zeros((3, 256 * 256))
+    table[:, ends.column("last").to_numpy()] = [ends.column(c).to_numpy() for c in ("zeros", "ones", "below")]
+    zeros, ones, below = table.reshape(3, 256, 256)
+    counts = np.stack((zeros[:, 128:], ones[:, 128:]), 2).reshape(256, 256)     # by the last decision
+    top = ByteModel([(np.zeros(1, int), counts.sum(0)[None]), (np.arange(256), counts)], below)
+
+    def logs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            yield pa.RecordBatch.from_arrays([*map(pa.array, part), pa.array(Branches(*part).logs(top))],
+                                             ["gram", "n", "log"])
+
+    return written(dealt.mapInArrow(logs, "gram long, n long, log double"), "byte-logs")
 
 
 def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id",
-                text_column: str = "text", held_words: int = HELD_WORDS) -> DataFrame:
+                text_column: str = "text", held_words: int = HELD_WORDS,
+                held_grams: int = HELD_GRAMS) -> DataFrame:
     """Log10 probabilities of every text under both models.
 
     Only rows where ``learn`` is true are learned from; all are scored, with
@@ -236,8 +285,8 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id",
     unknown and all bytes equally likely.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
-                       learn.alias("learn"))
-    words, grams = count_corpus(rows.where("learn"))
+                       F.coalesce(learn, F.lit(False)).alias("learn"))
+    words, grams = count_corpus(rows)
     total, distinct = words.agg(F.sum("n"), F.count("*")).first()
     total = total or 0
     below = np.log10(total + 0.1 * (distinct + 1))
@@ -245,10 +294,14 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id",
     context = docs.sparkSession.sparkContext
     held = context.broadcast({bytes(w): float(p) for w, p in zip(
         common["word"], np.log10(common["n"].to_numpy(float) + 0.1) - below)})
-    model = context.broadcast(train(grams))
+    logs_of = train(grams)
+    frequent = frequent_words(logs_of.where("n > 0"), held_grams).select("gram", "log").toArrow().sort_by("gram")
+    # The number at the end is above all grams, so that each has a place.
+    known = context.broadcast((np.append(frequent.column("gram").to_numpy(), 1 << 62),
+                               np.append(frequent.column("log").to_numpy(), 0.0)))
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        logs = held.value
+        logs, (codes, byte_logs) = held.value, known.value
         for part in _batches(frames):
             texts = [text_bytes(t) for t in part["text"]]
             out = {"tokens": [], "known": [], "base": [], "rare": []}
@@ -260,21 +313,32 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id",
                 out["base"].append(sum(found))
                 out["rare"].append([] if len(found) == len(tokens)
                                    else [t for t in tokens if t not in logs])
+            grams = byte_grams(texts)
+            place = np.searchsorted(codes, grams)
+            joined = codes[place] != grams
+            sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+            starts = np.cumsum(sizes + 1) - sizes - 1
+            cuts = np.cumsum(np.add.reduceat(joined, starts, dtype=np.int64))[:-1]
             yield pd.DataFrame({"row": part["row"].to_numpy(), "id": part["id"].to_numpy(), **out,
-                                "bytes": [len(t) for t in texts],
-                                "score": model.value.score(texts)})
+                                "grams": np.split(grams[joined], cuts), "bytes": sizes,
+                                "score": np.add.reduceat(np.where(joined, 0.0, byte_logs[place]), starts)})
 
     kind = rows.schema["id"].dataType.simpleString()
     scored = written(rows.select(F.monotonically_increasing_id().alias("row"), "id", "text")
                      .mapInPandas(score, f"row long, id {kind}, tokens long, known long, base double, "
-                                         "rare array<binary>, bytes long, score double"),
+                                         "rare array<binary>, grams array<long>, bytes long, "
+                                         "score double"),
                      "text-scores")
     # Rare words have few rows each, so that joining them to their counts has no hot keys.
     rare = (scored.select("row", F.explode("rare").alias("word")).join(words, "word", "left")
             .groupBy("row").agg(F.count("n").alias("more"), F.sum(
                 F.log10(F.coalesce("n", F.lit(0)) + 0.1) - F.lit(float(below))).alias("rest")))
+    tails = (scored.select("row", F.explode("grams").alias("gram")).join(logs_of, "gram")
+             .groupBy("row").agg(F.sum("log").alias("tail")))
     zero = F.lit(0)
-    return scored.drop("rare").join(rare, "row", "left").select(
+    scored = (scored.drop("rare", "grams").join(rare, "row", "left").join(tails, "row", "left")
+              .withColumn("score", F.col("score") + F.coalesce("tail", zero)))
+    return scored.select(
         F.col("id").alias(id_column), F.col("tokens").alias("n_tokens"),
         (F.col("known") + F.coalesce("more", zero)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
