@@ -106,14 +106,15 @@ def is_ordinary(s: str) -> bool:
 def train(strings: DataFrame) -> StringModel:
     """Fit both models to ``strings`` (text, secret), counted over all rows.
 
-    Random strings drawn from the usual alphabets are added to the secret
-    ones, so that forms missing from the samples are known as well.
+    Of those that aren't secret, only surely ordinary ones count. Random
+    strings drawn from the usual alphabets are added to the secret ones, so
+    that forms missing from the samples are known as well.
     """
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums = {True: Counter(), False: Counter()}
         for frame in frames:
             for secret, rows in frame.groupby("secret"):
-                cells = pair_counts(rows["text"])
+                cells = pair_counts(s for s in rows["text"] if secret or is_ordinary(s))
                 sums[secret].update({int(i): float(cells.flat[i])
                                      for i in np.flatnonzero(cells)})
         rows = [(secret, cell, n) for secret, cells in sums.items() for cell, n in cells.items()]
@@ -154,19 +155,18 @@ def find_secrets(docs: DataFrame, threshold: float = 0.5, id_column: str = "doc_
         f"id {types['id']}, text_hash long, spans {SPANS}, known array<string>, "
         "others array<struct<start:int,text:string>>")), "scanned-texts")
 
-    @F.pandas_udf("boolean")
-    def plain(texts: pd.Series) -> pd.Series:
-        return texts.map(is_ordinary).astype(bool)
-
-    others = scanned.select(F.explode("others.text").alias("text")).where(plain("text"))
     model = train(scanned.select(F.explode("known").alias("text"), F.lit(True).alias("secret"))
-                  .unionByName(others.withColumn("secret", F.lit(False))))
+                  .unionByName(scanned.select(F.explode("others.text").alias("text"),
+                                              F.lit(False).alias("secret"))))
 
     @F.pandas_udf(SPANS)
-    def judged(others: pd.Series) -> pd.Series:
+    def judge(others: pd.Series) -> pd.Series:
         return pd.Series([[{"kind": RANDOM, "start": s["start"], "end": s["start"] + len(s["text"])}
                            for s in row if model.score(s["text"]) > threshold] for row in others])
 
+    # Spark repeats other functions in a filter on their result, in a second process per task.
+    judged = judge.asNondeterministic()
+
     order = F.create_map(*[F.lit(x) for item in ORDER.items() for x in item])
     merged = F.array_sort(F.transform(F.concat("spans", "found"), lambda s: F.struct(
         s["start"].alias("start"), F.element_at(order, s["kind"]).alias("order"),
