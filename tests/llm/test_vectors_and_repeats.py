@@ -97,6 +97,43 @@ def test_nearest_vectors_of_a_larger_table_are_mostly_found(spark):
     assert sum(r["id"] in true[r.query // 50] for r in near) >= 0.9 * 300
 
 
+def test_nearest_vectors_are_found_in_every_shard(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SMALLEST", 500)             # six graphs
+    made = np.random.default_rng(6).standard_normal((3_000, 16))
+    made[100:150] = made[0] + 0.01 * made[100:150]               # one tight group over all of them
+    near = neighbours.nearest_vectors(vectors_of(spark, list(enumerate(made.tolist()))),
+                                      F.col("vec_id") % 50 == 0).collect()
+    made /= np.linalg.norm(made, axis=1, keepdims=True)
+    like = made[::50] @ made.T
+    like[np.arange(60), np.arange(0, 3_000, 50)] = -1
+    true = np.argsort(-like, axis=1)[:, :5]
+    assert len(near) == 300
+    assert sum(r["id"] in true[r.query // 50] for r in near) >= 0.93 * 300
+    assert {r["id"] for r in near if r.query == 0} == set(true[0].tolist())
+
+
+def test_a_walk_compares_few_vectors():
+    """A walk over a graph of 20,000 vectors finds the nearest one without looking at most of them."""
+    x = np.random.default_rng(7).standard_normal((20_000, 8)).astype("f4")
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    sides = np.packbits(x @ np.random.default_rng(1).standard_normal((8, 64)) > 0, axis=1).view("<i8").ravel()
+    groups = neighbours.Sides(sides)
+    around = neighbours.both_ways(len(x), neighbours.improved(x, neighbours.first_links(x, groups)))
+
+    class Counted(np.ndarray):
+        looked_at = 0
+
+        def take(self, places, axis):
+            Counted.looked_at += len(places)
+            return np.asarray(self).take(places, axis)
+
+    for n in range(0, 2_000, 50):
+        query = x[n] + 0.1 * x[n + 1]
+        ids, like = neighbours.walk(x.view(Counted), around, query, groups.beside(sides[n + 2]), 100)
+        assert ids[like.argmax()] == (x @ query).argmax()
+    assert Counted.looked_at < 0.3 * 40 * len(x)
+
+
 def runs_by_trying(words, least):
     """Every period and place, grown word by word."""
     runs = {}
