@@ -50,11 +50,49 @@ def counted_places(texts: list[bytes]) -> np.ndarray:
 
 def byte_grams(texts: list[bytes]) -> np.ndarray:
     """Each byte and end of the texts as a number: the bytes before it, latest first, then itself."""
-    data, at = padded(texts), counted_places(texts)
-    grams = data[at].astype(np.int64)
+    data = padded(texts)
+    grams = data[DEPTH:].astype(np.int64)
     for d in range(1, DEPTH + 1):
-        grams |= data[at - d].astype(np.int64) << 8 * (DEPTH + 1 - d)
-    return grams
+        grams |= data[DEPTH - d:-d].astype(np.int64) << 8 * (DEPTH + 1 - d)
+    return grams[counted_places(texts) - DEPTH]
+
+
+def summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams of all parts (gram, n), sorted, and the sum of n for each."""
+    grams, place = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+    return grams, np.bincount(place, np.concatenate([p[1] for p in parts])).astype(np.int64)
+
+
+class HeldGrams:
+    """The log-probabilities of grams, in a hash table.
+
+    Every byte of every text is looked up, for which searching a sorted array takes ten times as long.
+    """
+
+    def __init__(self, grams: np.ndarray, logs: np.ndarray):
+        self.bits = len(grams).bit_length() + 1         # at most half full
+        first, n = self._first(grams), np.arange(len(grams))
+        order = np.argsort(first, kind="stable")
+        # Each gram takes its first place, or the next one after those of the grams before it.
+        at = np.maximum.accumulate(first[order] - n) + n
+        size = max(1 << self.bits, at.max(initial=0) + 1) + 1       # the last place stays free
+        self.grams, self.logs = np.full(size, -1), np.zeros(size)
+        self.grams[at], self.logs[at] = grams[order], logs[order]
+
+    def _first(self, grams: np.ndarray) -> np.ndarray:
+        mixed = grams.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        return (mixed >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each gram is missing, and its log-probability, or 0."""
+        at = self._first(grams)
+        held = self.grams[at]
+        left = np.flatnonzero((held != grams) & (held >= 0))
+        while len(left):
+            at[left] += 1
+            held = self.grams[at[left]]
+            left = left[(held != grams[left]) & (held >= 0)]
+        return self.grams[at] != grams, self.logs[at]
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -186,7 +224,7 @@ def count_corpus(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: Counter = Counter()
-        grams, n = np.empty(0, np.int64), np.empty(0, np.int64)
+        grams: list[tuple[np.ndarray, np.ndarray]] = []
         for part in _batches(batch.to_pandas() for batch in batches):
             for learn, own in part.groupby("learn"):
                 texts = [text_bytes(t) for t in own["text"]]
@@ -195,16 +233,20 @@ def count_corpus(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
                         words.update(text.split())
                     words[END.encode()] += len(texts)
                 new, counts = np.unique(byte_grams(texts), return_counts=True)
-                grams, place = np.unique(np.concatenate((grams, new)), return_inverse=True)
-                n = np.bincount(place, np.concatenate((n, counts * int(learn)))).astype(np.int64)
+                grams.append((new, counts * int(learn)))
             if len(words) > MOST_COUNTED:
                 yield rows(np.fromiter(words.values(), np.int64), word=list(words))
                 words.clear()
-            if len(grams) > MOST_COUNTED:
-                yield rows(n, gram=grams)
-                grams, n = grams[:0], n[:0]
+            # Summing costs a sort of all counters, and is put off until half as many again are held.
+            if sum(len(p[0]) for p in grams) > MOST_COUNTED * 1.5:
+                grams = [summed(grams)]
+                if len(grams[0][0]) > MOST_COUNTED:
+                    yield rows(grams[0][1], gram=grams[0][0])
+                    grams = []
         yield rows(np.fromiter(words.values(), np.int64), word=list(words))
-        yield rows(n, gram=grams)
+        if grams:
+            found, n = summed(grams)
+            yield rows(n, gram=found)
 
     counted = written(docs.select("text", "learn").mapInArrow(count, "word binary, gram long, n long"),
                       "corpus-counts")
@@ -295,14 +337,12 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id",
     held = context.broadcast({bytes(w): float(p) for w, p in zip(
         common["word"], np.log10(common["n"].to_numpy(float) + 0.1) - below)})
     logs_of = train(grams)
-    frequent = frequent_words(logs_of.where("n > 0"), held_grams).select("gram", "log").toArrow().sort_by("gram")
-    # The number at the end is above all grams, so that each has a place.
-    known = context.broadcast((np.append(frequent.column("gram").to_numpy(), 1 << 62),
-                               np.append(frequent.column("log").to_numpy(), 0.0)))
+    frequent = frequent_words(logs_of.where("n > 0"), held_grams).select("gram", "log").toArrow()
+    known = context.broadcast(HeldGrams(*(frequent.column(c).to_numpy() for c in ("gram", "log"))))
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        logs, (codes, byte_logs) = held.value, known.value
-        for part in _batches(frames):
+        logs, byte_logs = held.value, known.value
+        for part in _batches(frames, 1_000_000):
             texts = [text_bytes(t) for t in part["text"]]
             out = {"tokens": [], "known": [], "base": [], "rare": []}
             for text in texts:
@@ -314,14 +354,13 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id",
                 out["rare"].append([] if len(found) == len(tokens)
                                    else [t for t in tokens if t not in logs])
             grams = byte_grams(texts)
-            place = np.searchsorted(codes, grams)
-            joined = codes[place] != grams
+            joined, gram_logs = byte_logs.find(grams)
             sizes = np.fromiter(map(len, texts), np.int64, len(texts))
             starts = np.cumsum(sizes + 1) - sizes - 1
             cuts = np.cumsum(np.add.reduceat(joined, starts, dtype=np.int64))[:-1]
             yield pd.DataFrame({"row": part["row"].to_numpy(), "id": part["id"].to_numpy(), **out,
                                 "grams": np.split(grams[joined], cuts), "bytes": sizes,
-                                "score": np.add.reduceat(np.where(joined, 0.0, byte_logs[place]), starts)})
+                                "score": np.add.reduceat(gram_logs, starts)})
 
     kind = rows.schema["id"].dataType.simpleString()
     scored = written(rows.select(F.monotonically_increasing_id().alias("row"), "id", "text")
