@@ -6,6 +6,9 @@ themselves in lower case, which find copies in other capitals and lists of
 values. Where enough windows of a question lie together in a document, the
 slot fillers are compared: a question asked again with other values swaps
 each value for one other, throughout.
+
+Few documents hold any window of a question. They are found first, by parts
+of windows at every few words, so that the others need no window for each word.
 """
 
 from __future__ import annotations
@@ -42,8 +45,9 @@ def words(text: Column) -> Column:
 def template(word: Column) -> Column:
     """The slot a word fills, or the word itself in lower case."""
     first, lower = F.substring(word, 1, 1), F.lower(word)
-    return (F.when(first.between("0", "9"), "<number>")
-            .when(F.lower(first) != first, "<name>")
+    # Most words begin with a to z, and need no look at their capitals; ":" follows "9", "{" follows "z".
+    return (F.when((word >= "0") & (word < ":"), "<number>")
+            .when(((word < "a") | (word >= "{")) & (F.lower(first) != first), "<name>")
             .when(lower.isin(*UNITS), "<unit>").otherwise(lower))
 
 
@@ -65,25 +69,65 @@ def _fillers(words: Column, begins: Column) -> Column:
         words, at + 1, F.coalesce(F.get(begins, n + 1), F.size(words)) - at), " "))
 
 
-def _windows(texts: DataFrame, plain_sizes: list[int], slot_sizes: list[int], *keep: str) -> DataFrame:
+def _with_codes(texts: DataFrame, *keep: str) -> DataFrame:
+    """``plain`` has a number for each of ``words``, ``codes`` one for each slot; ``begins`` says where."""
+    return _with_slots(texts, "words", "slots", "begins").select(
+        *keep, "begins", F.transform("words", lambda w: F.xxhash64(F.lower(w))).alias("plain"),
+        F.transform("begins", lambda at: F.xxhash64(F.get("slots", at))).alias("codes"))
+
+
+def _hash(codes: str, at: Column, size: int) -> Column:
+    """One number for the ``size`` words, or slots, from ``at`` on."""
+    return F.xxhash64(F.lit(codes == "codes"), *[F.get(codes, at + i) for i in range(size)])
+
+
+def _step(size: int) -> int:
+    """How far apart parts of windows are looked for; each part is ``size`` - step + 1 long.
+
+    Any window then holds exactly one of a text's parts as a whole.
+    """
+    return max(1, (size + 1) // 3)
+
+
+def _windows(texts: DataFrame, plain_sizes: list[int], slot_sizes: list[int], *keep: str,
+             parts: bool = False) -> DataFrame:
     """A row (hash, at, slot, size) for each window of these sizes in ``words``.
 
     ``at`` is the window's first word. ``slot`` is its first slot, and null for
-    windows of the words themselves.
+    windows of the words themselves. With ``parts``, each row also has the
+    hashes of all parts by which a text with this window may be found.
     """
-    texts = _with_slots(texts, "words", "slots", "begins").select(
-        *keep, "begins", F.transform("words", lambda w: F.xxhash64(F.lower(w))).alias("plain"),
-        F.transform("begins", lambda at: F.xxhash64(F.get("slots", at))).alias("codes"))
-
     def windows(codes: str, size: int) -> Column:
-        slots = codes == "codes"
+        slots, step = codes == "codes", _step(size)
         whole = F.slice(codes, 1, F.greatest(F.size(codes) - (size - 1), F.lit(0)))
         return F.transform(whole, lambda _, n: F.struct(
-            F.xxhash64(F.lit(slots), *[F.get(codes, n + i) for i in range(size)]).alias("hash"),
+            _hash(codes, n, size).alias("hash"),
             (F.get("begins", n) if slots else n).alias("at"),
-            (n if slots else F.lit(None).cast("int")).alias("slot"), F.lit(size).alias("size")))
+            (n if slots else F.lit(None).cast("int")).alias("slot"), F.lit(size).alias("size"),
+            *([F.array(*[_hash(codes, n + i, size - step + 1) for i in range(step)]).alias("parts")]
+              if parts else [])))
     every = [windows("plain", n) for n in plain_sizes] + [windows("codes", n) for n in slot_sizes]
-    return texts.select(*keep, F.inline(F.concat(*every)))
+    return _with_codes(texts, *keep).select(*keep, F.inline(F.concat(*every)))
+
+
+def _parts(texts: DataFrame, plain_sizes: list[int], slot_sizes: list[int], *keep: str) -> DataFrame:
+    """A row (part) for the hash of each part that decides whether a text may hold a window."""
+    def parts(codes: str, size: int, step: int) -> Column:
+        last = F.greatest(F.size(codes) - size, F.lit(0))
+        return F.transform(F.sequence(F.lit(0), last, F.lit(step)), lambda at: _hash(codes, at, size))
+    shapes = {(codes, n - _step(n) + 1, _step(n))
+              for codes, sizes in (("plain", plain_sizes), ("codes", slot_sizes)) for n in sizes}
+    return _with_codes(texts, *keep).select(
+        *keep, F.explode(F.concat(*[parts(*shape) for shape in sorted(shapes)])).alias("part"))
+
+
+def may_hold(docs: DataFrame, parts: DataFrame, plain_sizes: list[int], slot_sizes: list[int]) -> DataFrame:
+    """The rows of ``docs`` (id, text, text_hash) with any of ``parts``: all with a window, and few others."""
+    seen = docs.select("id", "text_hash", words(F.col("text")).alias("words"))
+    keys = small(_parts(seen, plain_sizes, slot_sizes, "id", "text_hash").join(parts, "part", "left_semi")
+                 .select(F.col("id").alias("own_id"), F.col("text_hash").alias("own_hash")).distinct(),
+                 "texts-with-parts")
+    return docs.join(keys, same_text(docs, keys, "id", "text"), "left_semi")
 
 
 def find_benchmark_items(docs: DataFrame, items: DataFrame, window: int = 8,
@@ -124,18 +168,20 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, window: int = 8,
     held = F.transform(F.slice("begins", F.col("slot") + 1, F.col("size")), lambda at: F.get("slots", at))
     plain = F.size(F.filter(held, lambda s: ~s.startswith("<")))
     least_plain = F.when(length >= window, F.lit(window / 2)).otherwise(F.greatest(F.lit(2), length * 0.4))
-    known = (_windows(items.select("n", "words"), plain_sizes, slot_sizes, "n").join(items, "n")
+    known = (_windows(items.select("n", "words"), plain_sizes, slot_sizes, "n", parts=True).join(items, "n")
              .where(F.when(F.col("slot").isNull(), F.col("size") == F.col("plain_size"))
                     .otherwise((F.col("size") == F.col("slot_size")) & (plain >= least_plain)))
              .select("hash", "n", length.alias("length"), F.col("at").alias("place"),
-                     end.alias("end"), F.col("slot").alias("asked"), "size"))
+                     end.alias("end"), F.col("slot").alias("asked"), "size", "parts"))
     known = written(known, "item-windows")
-    if known.count() <= BROADCAST_WINDOWS:
-        known = F.broadcast(known)
+    parts = written(known.select(F.explode("parts").alias("part")).distinct(), "item-parts")
+    known = known.drop("parts")
+    known, parts = (F.broadcast(x) if x.count() <= BROADCAST_WINDOWS else x for x in (known, parts))
 
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                        F.xxhash64(text_column).alias("text_hash")).where("text is not null")
-    seen = docs.select("id", "text_hash", words(F.col("text")).alias("words"))
+    seen = may_hold(docs, parts, plain_sizes, slot_sizes).select(
+        "id", "text_hash", words(F.col("text")).alias("words"))
     found = (_windows(seen, plain_sizes, slot_sizes, "id", "text_hash").drop("size")
              .join(known, "hash")
              .groupBy("id", "text_hash", "n", "length", (F.col("at") - F.col("place")).alias("start"))
